@@ -58,6 +58,21 @@ CLEAN_COLUMNS = (
     "registration_month",
 )
 
+STRICT_COLUMNS = (
+    "brand",
+    "model",
+    "color",
+    "year",
+    "price_in_euro",
+    "power_ps",
+    "transmission_type",
+    "fuel_type",
+    "fuel_consumption_l_100km",
+    "fuel_consumption_g_km",
+    "mileage_in_km",
+    "registration_month",
+)
+
 # Columns every Diesel/Petrol recipe drops once they are spent.
 SPENT_COLUMNS = ("registration_date", "power_kw", "offer_description", "fuel_consumption_g_km")
 
@@ -233,7 +248,8 @@ def strict_recipe(raw: DataFrame, min_count: int = 100, cap: float = 22.0) -> Da
     from kerbside.operators.filters import filter_min_support
 
     df = filter_min_support(df, "model", min_count)
-    return stratified_split(df, ["model"])
+    out = stratified_split(df, ["model"])
+    return out.select("row_id", *[c for c in STRICT_COLUMNS if c in out.columns], "split")
 
 
 def drop_all_recipe(raw: DataFrame, cap: float = 25.0) -> DataFrame:
@@ -251,7 +267,8 @@ def drop_all_recipe(raw: DataFrame, cap: float = 25.0) -> DataFrame:
     df = df.drop(*SPENT_COLUMNS, "year")
     df = drop_incomplete(df).persist()
     df = global_fence(df, "fuel_consumption_l_100km", 0.25, 0.75, 1.5, upper=cap)
-    return drop_group_outliers(df, ("brand", "model"), ("mileage_in_km",))
+    out = drop_group_outliers(df, ("brand", "model"), ("mileage_in_km",))
+    return out.select("row_id", *[c for c in STRICT_COLUMNS + ("age",) if c in out.columns])
 
 
 # ---- jobs over a data folder -------------------------------------------------
@@ -311,3 +328,83 @@ def write_train_test_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     numeric, categorical = feature_roles(split.drop("split"), label="price_in_euro", drop=("row_id",))
     split.unpersist()
     return {"train": train_path, "test": test_path, "numeric": numeric, "categorical": categorical}
+
+
+# ---- reference SQL ------------------------------------------------------------
+
+from kerbside.functions import sqltext as _q  # noqa: E402
+
+CLEAN_LISTINGS_ALL_FUELS_SQL = _q.with_clean("SELECT * FROM clean")
+SPLIT_LISTINGS_TRAIN_TEST_SQL = _q.with_clean("SELECT * FROM split", split=True)
+
+_LEGACY_BASE = f"""
+SELECT * FROM (
+  SELECT row_id, brand, model, color, {_q.integer('year')} AS year, {_q.num('price_in_euro')} AS price_in_euro,
+    {_q.num('power_kw')} AS power_kw, {_q.num('power_ps')} AS power_ps, transmission_type, fuel_type,
+    {_q.tok_num('fuel_consumption_l_100km')} AS fuel_consumption_l_100km,
+    {_q.tok_num('fuel_consumption_g_km', False)} AS fuel_consumption_g_km,
+    {_q.num('mileage_in_km')} AS mileage_in_km,
+    {_q.month('registration_date')} AS registration_month, {_q.reg_year('registration_date')} AS registration_year
+  FROM {_q.first_seen('listings')})
+WHERE COLUMNS(*) IS NOT NULL
+"""
+
+CLEAN_LISTINGS_LEGACY_SQL = f"""
+WITH base AS ({_LEGACY_BASE}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id) AS __pos, count(*) OVER () AS __n FROM base)
+SELECT * EXCLUDE (__pos, __n), CASE WHEN __pos <= ceil(0.2 * __n) THEN 'test' ELSE 'train' END AS split FROM ranked
+"""
+
+_LITRES_CHECKED = f"(CASE WHEN contains(fuel_consumption_l_100km, 'l/100 km') THEN {_q.tok_num('fuel_consumption_l_100km')} END)"
+_G_CHECKED = f"(CASE WHEN contains(fuel_consumption_g_km, 'g/km') THEN {_q.tok_num('fuel_consumption_g_km', False)} END)"
+
+CLEAN_LISTINGS_MINIMAL_SQL = f"""
+WITH dp AS (SELECT * FROM listings WHERE fuel_type IN ('Diesel', 'Petrol'))
+SELECT row_id, brand, model, color, {_q.integer('year')} AS year, {_q.num('price_in_euro')} AS price_in_euro,
+  {_q.num('power_kw')} AS power_kw, {_q.num('power_ps')} AS power_ps, transmission_type, fuel_type,
+  {_LITRES_CHECKED} AS fuel_consumption_l_100km, {_G_CHECKED} AS fuel_consumption_g_km,
+  {_q.num('mileage_in_km')} AS mileage_in_km, offer_description, {_q.month('registration_date')} AS registration_month
+FROM {_q.first_seen('dp')}
+"""
+
+_DP_START = f"""
+d AS {_q.dedupe('listings')},
+dp AS (SELECT * FROM d WHERE fuel_type IN ('Diesel', 'Petrol') AND coalesce(contains(fuel_consumption_g_km, 'g/km'), false)),
+fy AS {_q.first_seen('dp')},
+parsed AS (SELECT * REPLACE ({_LITRES_CHECKED} AS fuel_consumption_l_100km, {_G_CHECKED} AS fuel_consumption_g_km) FROM fy)
+"""
+
+_DP_SELECT = f"""SELECT row_id, brand, model, color, {_q.integer('year')} AS year, {_q.num('price_in_euro')} AS price_in_euro,
+  {_q.num('power_ps')} AS power_ps, transmission_type, fuel_type, fuel_consumption_l_100km,
+  {_q.num('mileage_in_km')} AS mileage_in_km, {_q.month('registration_date')} AS registration_month"""
+
+CLEAN_LISTINGS_COMPLETE_CASES_SQL = f"""
+WITH {_DP_START},
+filled AS (SELECT * REPLACE (CASE WHEN fuel_consumption_l_100km IS NULL OR fuel_consumption_l_100km = 0 THEN
+    (CASE WHEN fuel_consumption_g_km IS NOT NULL AND fuel_consumption_g_km <> 0 THEN fuel_consumption_g_km * 0.043103448275862 END)
+    ELSE fuel_consumption_l_100km END AS fuel_consumption_l_100km) FROM parsed),
+kept AS (SELECT * FROM filled WHERE {_q.key('brand')} <> {_q.key('model')}),
+typed AS ({_DP_SELECT} FROM kept)
+SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL
+"""
+
+CLEAN_LISTINGS_FOR_IMPUTATION_SQL = f"""
+WITH {_DP_START},
+capped AS (SELECT * REPLACE (CASE WHEN fuel_consumption_l_100km > 23 THEN NULL ELSE fuel_consumption_l_100km END AS fuel_consumption_l_100km) FROM parsed),
+kept AS (SELECT * FROM capped WHERE {_q.key('brand')} <> {_q.key('model')})
+{_DP_SELECT} FROM kept
+"""
+
+CLEAN_LISTINGS_FIVE_FUELS_SQL = f"""
+WITH d AS {_q.dedupe('listings')},
+f5 AS (SELECT * FROM d WHERE fuel_type IN ('Diesel', 'Petrol', 'Hybrid', 'LPG', 'Electric')),
+fy AS {_q.first_seen('f5')},
+parsed AS (SELECT *, CASE WHEN fuel_type IN ('Diesel', 'Petrol', 'Hybrid', 'LPG') AND {_LITRES_CHECKED} > 23 THEN NULL ELSE {_LITRES_CHECKED} END AS litres FROM fy),
+kept AS (SELECT * FROM parsed WHERE {_q.key('brand')} <> {_q.key('model')})
+SELECT row_id, brand, model, color, {_q.integer('year')} AS year, {_q.num('price_in_euro')} AS price_in_euro,
+  {_q.num('power_ps')} AS power_ps, transmission_type, fuel_type,
+  CASE WHEN fuel_type = 'Electric' THEN 0.0 ELSE litres END AS fuel_consumption_l_100km,
+  {_q.num('mileage_in_km')} AS mileage_in_km, {_q.electric_range()} AS electric_range,
+  {_q.month('registration_date')} AS registration_month
+FROM kept
+"""
