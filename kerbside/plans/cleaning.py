@@ -83,6 +83,11 @@ def all_fuels_recipe(raw: DataFrame) -> DataFrame:
     df = filter_first_seen(raw, "year")
     df = filter_categories(df, "fuel_type", VALID_FUELS)
     df = dedupe(df.drop("scraped_at"), BUSINESS_COLUMNS)
+    return clean_projection(df)
+
+
+def clean_projection(df: DataFrame) -> DataFrame:
+    """The typed columns of a clean listing, computed from its raw text."""
     return df.select(
         "row_id",
         "brand",
