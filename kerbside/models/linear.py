@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.session import ship_package
+
 # Largest design width accepted: the Gram matrix is d x d on the driver.
 MAX_FEATURES = 4096
 BATCH_ROWS = 4096
@@ -70,6 +72,7 @@ def gram_statistics(
     """X'X, X'y, column sums, sum y, sum y^2 and n over rows with a label."""
     numeric = list(numeric)
     cats = list(vocab)
+    ship_package(df.sparkSession)
     index = {c: {v: j for j, v in enumerate(vs)} for c, vs in vocab.items()}
     offsets = {}
     pos = len(numeric)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import SEGMENTS
-from kerbside.session import checkpoint
+from kerbside.session import checkpoint, ship_package
 
 Classifier = Callable[[pd.DataFrame], pd.DataFrame]
 
@@ -37,6 +37,7 @@ def label_distinct_keys(
     ``context`` (optional) is joined to the distinct keys before
     classification, e.g. earlier labels or statistics of the key."""
     keys = list(key_cols)
+    ship_package(df.sparkSession)
     distinct = df.select(*keys).distinct()
     if context is not None:
         distinct = distinct.join(context, list(context_keys or keys), "left")

@@ -29,7 +29,7 @@ from kerbside.plans.cleaning import (
     split_listings_train_test,
 )
 from kerbside.plans.feature_jobs import CHAIN_TARGETS, assembled_features
-from kerbside.session import checkpoint, ensure_checkpoint_dir
+from kerbside.session import checkpoint, ensure_checkpoint_dir, ship_package
 from kerbside.sources.tables import read_listings, read_segments
 
 
@@ -215,6 +215,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                 }
             )
 
+    ship_package(spark)
     long = rows.mapInPandas(explain, "row_id long, feature_index int, contribution double, base double")
     name_map = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))])
     long = long.withColumn("feature", F.try_element_at(name_map, F.col("feature_index")))
@@ -287,3 +288,65 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, alpha: flo
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
     out = [(k, r, d, k == best) for k, r, d in rows]
     return spark.createDataFrame(out, "n_features int, cv_rmse double, dropped_next string, best boolean")
+
+
+# ---- neural network and neighbour report ---------------------------------------------
+
+LAYOUTS = ((50,), (100,), (50, 25), (100, 50), (100, 50, 25))
+
+
+def _mlp_fit(spark: SparkSession, data_dir: str, hidden, max_epochs: int):
+    from kerbside.models.mlp import fit_mlp
+
+    scaled, fit = _features(spark, data_dir)
+    model = fit_mlp(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, fit["vocab"], LABEL, hidden=hidden, max_epochs=max_epochs)
+    return scaled, model
+
+
+def mlp_price(spark: SparkSession, data_dir: str, hidden=(100,), max_epochs: int = 500) -> DataFrame:
+    """ReLU network (Adam, L2 1e-4, batch 200, early stopping after 20
+    epochs without gain on a 10% validation share): test predictions."""
+    scaled, model = _mlp_fit(spark, data_dir, hidden, max_epochs)
+    test = scaled.filter(F.col("split") == "test").select("row_id", LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    return model.transform(test).select("row_id", F.col(LABEL).alias("actual"), "prediction")
+
+
+def mlp_loss_curve(spark: SparkSession, data_dir: str, hidden=(100,), max_epochs: int = 500) -> DataFrame:
+    """Training and validation loss per epoch of the network."""
+    _, model = _mlp_fit(spark, data_dir, hidden, max_epochs)
+    return model.loss_table(spark)
+
+
+def mlp_architecture_search(spark: SparkSession, data_dir: str, max_epochs: int = 300) -> DataFrame:
+    """The five candidate layouts ranked by their best validation loss (not
+    the training loss); ``best`` marks the chosen layout."""
+    from kerbside.models.mlp import fit_mlp
+
+    scaled, fit = _features(spark, data_dir)
+    train = scaled.filter(F.col("split") == "train")
+    rows = []
+    for layout in LAYOUTS:
+        model = fit_mlp(train, NUMERIC_FEATURES, fit["vocab"], LABEL, hidden=layout, max_epochs=max_epochs)
+        vals = [c[2] for c in model.loss_curve if c[2] is not None]
+        rows.append(("-".join(map(str, layout)), float(min(vals)) if vals else None, len(model.loss_curve)))
+    best = min(rows, key=lambda r: (np.inf if r[1] is None else r[1], r[0]))[0]
+    return spark.createDataFrame([r + (r[0] == best,) for r in rows], "layout string, validation_loss double, epochs int, best boolean")
+
+
+def price_knn_report(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Neighbour price model on the imputed, scaled and one-hot encoded
+    listings (distance weights, k = 6), test errors overall and by fuel.
+    One-hot distances are computed from category codes: two different known
+    categories add 2 to the squared distance, an unseen one 1."""
+    from kerbside.operators import neighbours as N
+
+    scaled, fit = _features(spark, data_dir, impute_context=True)
+    vocab = fit["vocab"]
+    vec = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES], *[E.ordinal_code(c, vocab[c]).cast("double") for c in CATEGORICAL_FEATURES])
+    rows = scaled.select("row_id", "split", "fuel_type", F.col(LABEL).cast("double").alias(LABEL), vec.alias("x"))
+    train = checkpoint(rows.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()))
+    test = checkpoint(rows.filter(F.col("split") == "test"))
+    nb = N.knn_join(test, train, k, label_col=LABEL, n_codes=len(CATEGORICAL_FEATURES))
+    pred = N.neighbour_price(nb, "distance").withColumnRenamed("query_row_id", "row_id")
+    out = test.select("row_id", F.col(LABEL).alias("actual"), "fuel_type").join(pred, "row_id")
+    return _report(out)

@@ -68,3 +68,24 @@ def default_parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     except Exception:
         return os.cpu_count() or 8
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per
+    application): operators that run Python inside tasks pickle functions
+    that refer to it. The package is zipped and added with ``addPyFile``,
+    which Spark distributes to every executor."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="kerbside-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "kerbside"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="kerbside")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
