@@ -45,10 +45,9 @@ class ListingIngest:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         ok = year_ok() & fuel_ok()
         rows = checkpoint(batch)
-        rows.filter(~ok).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(self.quarantine)
+        rows.filter(~ok).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
         valid = self._bucket(dedupe(rows.filter(ok).drop("scraped_at"), BUSINESS_COLUMNS))
         touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
         if not touched:
@@ -58,7 +57,8 @@ class ListingIngest:
             merged = dedupe(existing.unionByName(valid), list(BUSINESS_COLUMNS) + ["bucket"])
         else:
             merged = valid
-        checkpoint(merged).write.mode("overwrite").partitionBy("bucket").parquet(self.table)
+        writer = checkpoint(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(self.table)
 
     def start(self, spark: SparkSession, available_now: bool = True):
         reader = spark.readStream.schema(LISTINGS_SCHEMA)
