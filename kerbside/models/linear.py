@@ -26,6 +26,8 @@ from kerbside.session import ship_package
 # Largest design width accepted: the Gram matrix is d x d on the driver.
 MAX_FEATURES = 4096
 BATCH_ROWS = 4096
+# Doubles per array in the distributed sum of the per-task statistics.
+REDUCE_CHUNK = 1 << 16
 
 
 @dataclass
@@ -66,10 +68,16 @@ class LinearModel:
         return path
 
 
-def gram_statistics(
-    df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], label: str, target: str = "raw"
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float, int]:
-    """X'X, X'y, column sums, sum y, sum y^2 and n over rows with a label."""
+def gram_statistics_by(
+    df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], label: str, target: str = "raw", group: str | None = None
+) -> dict:
+    """X'X, X'y, column sums, sum y, sum y^2 and n of the labelled rows, per
+    value of ``group`` (or for all rows under the key None), in one pass.
+
+    Each task adds up its rows' statistics in NumPy batches (the one-hot
+    block is filled from category indexes); the per-task arrays are reduced
+    chunk by chunk: arrays of one chunk are added in one task, so no task or
+    driver ever holds more than one chunk from every task."""
     numeric = list(numeric)
     cats = list(vocab)
     ship_package(df.sparkSession)
@@ -85,45 +93,76 @@ def gram_statistics(
     width = d * d + d + d + 3
 
     def partial(batches):
-        xtx = np.zeros((d, d))
-        xty = np.zeros(d)
-        sx = np.zeros(d)
-        sy = syy = 0.0
-        n = 0
+        acc = {}
         for pdf in batches:
-            for s in range(0, len(pdf), BATCH_ROWS):
-                part = pdf.iloc[s : s + BATCH_ROWS]
-                m = len(part)
-                x = np.zeros((m, d))
-                for i, c in enumerate(numeric):
-                    x[:, i] = part[c].to_numpy(dtype=float, na_value=0.0)
-                for c in cats:
-                    codes = part[c].map(index[c]).to_numpy(dtype=float, na_value=np.nan)
-                    ok = ~np.isnan(codes)
-                    x[np.nonzero(ok)[0], offsets[c] + codes[ok].astype(int)] = 1.0
-                y = part[label].to_numpy(dtype=float)
-                if target == "log":
-                    y = np.log1p(y)
-                xtx += x.T @ x
-                xty += x.T @ y
-                sx += x.sum(axis=0)
-                sy += y.sum()
-                syy += (y * y).sum()
-                n += m
-        flat = np.concatenate([xtx.ravel(), xty, sx, [sy, syy, float(n)]])
-        yield pd.DataFrame({"v": [flat]})
-
-    rows = df.filter(F.col(label).isNotNull()).select(*numeric, *cats, F.col(label).cast("double").alias(label))
-    partials = rows.mapInPandas(partial, "v array<double>")
-    reduced = partials.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x"))
-    vec = np.zeros(width)
-    for r in reduced.collect():
-        vec[r["i"]] = r["x"]
-    xtx = vec[: d * d].reshape(d, d)
-    xty = vec[d * d : d * d + d]
-    sx = vec[d * d + d : d * d + 2 * d]
-    sy, syy, n = vec[-3], vec[-2], int(vec[-1])
-    return xtx, xty, sx, sy, syy, n
+            for key, part_all in (pdf.groupby("__g", dropna=False) if len(pdf) else []):
+                for s in range(0, len(part_all), BATCH_ROWS):
+                    part = part_all.iloc[s : s + BATCH_ROWS]
+                    m = len(part)
+                    x = np.zeros((m, d))
+                    for i, c in enumerate(numeric):
+                        x[:, i] = part[c].to_numpy(dtype=float, na_value=0.0)
+                    for c in cats:
+                        codes = part[c].map(index[c]).to_numpy(dtype=float, na_value=np.nan)
+                        ok = ~np.isnan(codes)
+                        x[np.nonzero(ok)[0], offsets[c] + codes[ok].astype(int)] = 1.0
+                    y = part[label].to_numpy(dtype=float)
+                    if target == "log":
+                        y = np.log1p(y)
+                    if key not in acc:
+                        acc[key] = np.zeros(width)
+                    a = acc[key]
+                    a[: d * d] += (x.T @ x).ravel()
+                    a[d * d : d * d + d] += x.T @ y
+                    a[d * d + d : d * d + 2 * d] += x.sum(axis=0)
+                    a[-3] += y.sum()
+                    a[-2] += (y * y).sum()
+                    a[-1] += m
+        for key, vec in acc.items():
+            for c in range(0, width, REDUCE_CHUNK):
+                yield pd.DataFrame({"g": [int(key)], "chunk": [c // REDUCE_CHUNK], "v": [vec[c : c + REDUCE_CHUNK]]})
+
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
+        return pd.DataFrame({"g": [int(pdf["g"].iloc[0])], "chunk": [int(pdf["chunk"].iloc[0])], "v": [total]})
+
+    g = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    rows = df.filter(F.col(label).isNotNull()).select(*numeric, *cats, F.col(label).cast("double").alias(label), g.alias("__g"))
+    schema = "g long, chunk int, v array<double>"
+    partials = rows.mapInPandas(partial, schema)
+    reduced = partials.groupBy("g", "chunk").applyInPandas(add_up, schema).toPandas()
+    vecs: dict = {}
+    for r in reduced.itertuples():
+        c = int(r.chunk) * REDUCE_CHUNK
+        vec = vecs.setdefault(int(r.g), np.zeros(width))
+        vec[c : c + len(r.v)] = r.v
+    out = {}
+    for k, vec in vecs.items():
+        out[k if group else None] = (
+            vec[: d * d].reshape(d, d),
+            vec[d * d : d * d + d],
+            vec[d * d + d : d * d + 2 * d],
+            vec[-3],
+            vec[-2],
+            int(vec[-1]),
+        )
+    return out
+
+
+def gram_statistics(
+    df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], label: str, target: str = "raw"
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float, int]:
+    """X'X, X'y, column sums, sum y, sum y^2 and n over rows with a label."""
+    stats = gram_statistics_by(df, numeric, vocab, label, target)
+    if None not in stats:
+        d = len(list(numeric)) + sum(len(v) for v in vocab.values())
+        return np.zeros((d, d)), np.zeros(d), np.zeros(d), 0.0, 0.0, 0
+    return stats[None]
+
+
+def subtract_stats(a, b):
+    """Statistics of a set minus those of a subset."""
+    return (a[0] - b[0], a[1] - b[1], a[2] - b[2], a[3] - b[3], a[4] - b[4], a[5] - b[5])
 
 
 def fit_least_squares(
@@ -153,21 +192,41 @@ def fit_least_squares(
     return LinearModel(list(numeric), {c: list(v) for c, v in vocab.items()}, w, float(intercept), target)
 
 
-def ridge_path_rmse(gram_folds: list, alpha: float, keep: Sequence[int]) -> float:
-    """Mean RMSE over folds of a ridge fit restricted to the columns ``keep``,
-    from per-fold (train Gram, validation Gram) statistics."""
-    rmses = []
-    keep = list(keep)
-    for (tr, va) in gram_folds:
-        xtx, xty, sx, sy, _, n = tr
-        mu, ybar = sx[keep] / n, sy / n
-        g = xtx[np.ix_(keep, keep)] - n * np.outer(mu, mu)
-        b = xty[keep] - n * mu * ybar
-        w = np.linalg.solve(g + alpha * np.eye(len(keep)), b)
-        c = ybar - mu @ w
-        vxtx, vxty, vsx, vsy, vsyy, vn = va
-        # SSE = sum (y - c - x.w)^2 expanded over the validation statistics
-        ww = w
-        sse = vsyy - 2 * c * vsy - 2 * ww @ vxty[keep] + vn * c * c + 2 * c * ww @ vsx[keep] + ww @ vxtx[np.ix_(keep, keep)] @ ww
-        rmses.append(math.sqrt(max(sse, 0.0) / vn))
-    return float(np.mean(rmses))
+class RidgeEliminator:
+    """Ridge fits on shrinking column sets, kept as the inverse of the
+    centred, penalised Gram matrix. Dropping a column is a Schur-complement
+    downdate of that inverse done in place (O(d^2)) instead of a new solve;
+    dropped columns keep zero rows and columns, so weights stay full-size
+    with zeros in their place."""
+
+    def __init__(self, stats, alpha: float):
+        xtx, xty, sx, sy, _, n = stats
+        self.n = n
+        self.mu = sx / n
+        self.ybar = sy / n
+        g = xtx - n * np.outer(self.mu, self.mu)
+        self.b = xty - n * self.mu * self.ybar
+        self.inv = np.linalg.inv(g + alpha * np.eye(len(self.b)))
+        self.keep = list(range(len(self.b)))
+
+    def weights(self) -> np.ndarray:
+        return self.inv @ self.b
+
+    def intercept(self, w: np.ndarray) -> float:
+        return float(self.ybar - self.mu @ w)
+
+    def drop(self, position: int) -> None:
+        j = self.keep.pop(position)
+        col = self.inv[:, j].copy()
+        self.inv -= np.multiply.outer(col, col / col[j])
+        self.inv[j, :] = 0.0
+        self.inv[:, j] = 0.0
+
+
+def validation_rmse(model: RidgeEliminator, va) -> float:
+    """RMSE of a ridge fit on validation rows, from their statistics."""
+    vxtx, vxty, vsx, vsy, vsyy, vn = va
+    w = model.weights()
+    c = model.intercept(w)
+    sse = vsyy - 2 * c * vsy - 2 * w @ vxty + vn * c * c + 2 * c * w @ vsx + w @ (vxtx @ w)
+    return math.sqrt(max(sse, 0.0) / vn) if vn else float("nan")

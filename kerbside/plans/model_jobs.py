@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from kerbside.functions.metrics import regression_aggs
 from kerbside.models import boosted as B
-from kerbside.models.linear import fit_least_squares, gram_statistics, ridge_path_rmse
+from kerbside.models.linear import fit_least_squares
 from kerbside.operators import encode as E
 from kerbside.operators.enrich import segment_of_listing
 from kerbside.operators.impute import fit_transform_chain
@@ -260,31 +260,31 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20,
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, alpha: float = 1.0, folds: int = 3) -> DataFrame:
     """Drop, one at a time, the feature with the smallest ridge coefficient
-    magnitude and score every subset size by three-fold RMSE. One pass per
-    fold gathers the Gram statistics; the elimination itself is d x d algebra
-    on the driver. ``best`` marks the subset size with the lowest RMSE."""
+    magnitude (fitted on all training rows) and score every subset size by
+    three-fold RMSE. One distributed pass gathers the Gram statistics of
+    every fold; the elimination is d x d algebra on the driver, each drop a
+    rank-one downdate. ``best`` marks the subset size with the lowest RMSE."""
+    from kerbside.models.linear import RidgeEliminator, gram_statistics_by, subtract_stats, validation_rmse
+
     scaled, fit = _features(spark, data_dir)
-    train = checkpoint(assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds))
+    train = assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds)
     vocab = fit["vocab"]
-    stats = []
-    for f in range(folds):
-        tr = gram_statistics(train.filter(F.col("fold") != f), NUMERIC_FEATURES, vocab, LABEL)
-        va = gram_statistics(train.filter(F.col("fold") == f), NUMERIC_FEATURES, vocab, LABEL)
-        stats.append((tr, va))
-    full = gram_statistics(train, NUMERIC_FEATURES, vocab, LABEL)
+    per_fold = gram_statistics_by(train, NUMERIC_FEATURES, vocab, LABEL, group="fold")
+    total = None
+    for st in per_fold.values():
+        total = st if total is None else tuple(a + b for a, b in zip(total, st))
+    full = RidgeEliminator(total, alpha)
+    cv = [(RidgeEliminator(subtract_stats(total, per_fold[f]), alpha), per_fold[f]) for f in sorted(per_fold)]
     names = [f"num__{c}" for c in NUMERIC_FEATURES] + [f"cat__{c}_{v}" for c, vs in vocab.items() for v in vs]
-    keep = list(range(len(names)))
     rows = []
-    while keep:
-        rmse = ridge_path_rmse(stats, alpha, keep)
-        xtx, xty, sx, sy, _, n = full
-        mu, ybar = sx[keep] / n, sy / n
-        g = xtx[np.ix_(keep, keep)] - n * np.outer(mu, mu)
-        b = xty[keep] - n * mu * ybar
-        w = np.linalg.solve(g + alpha * np.eye(len(keep)), b)
-        drop = int(np.argmin(np.abs(w)))
-        rows.append((len(keep), rmse, names[keep[drop]]))
-        keep.pop(drop)
+    while full.keep:
+        rmse = float(np.mean([validation_rmse(m, va) for m, va in cv]))
+        w = np.abs(full.weights())[full.keep]
+        position = int(np.argmin(w))
+        rows.append((len(full.keep), rmse, names[full.keep[position]]))
+        full.drop(position)
+        for m, _ in cv:
+            m.drop(position)
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
     out = [(k, r, d, k == best) for k, r, d in rows]
     return spark.createDataFrame(out, "n_features int, cv_rmse double, dropped_next string, best boolean")
