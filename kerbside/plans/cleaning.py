@@ -19,6 +19,7 @@ from kerbside.config import (
     UNIT_G_KM,
     VALID_FUELS,
 )
+from kerbside.functions import sqltext as _q
 from kerbside.functions.columns import first_token_number, registration_month, to_integer, to_number
 from kerbside.operators.dedupe import dedupe
 from kerbside.operators.filters import drop_incomplete, filter_categories, filter_contains, filter_first_seen
@@ -337,7 +338,6 @@ def write_train_test_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 # ---- reference SQL ------------------------------------------------------------
 
-from kerbside.functions import sqltext as _q  # noqa: E402
 
 CLEAN_LISTINGS_ALL_FUELS_SQL = _q.with_clean("SELECT * FROM clean")
 SPLIT_LISTINGS_TRAIN_TEST_SQL = _q.with_clean("SELECT * FROM split", split=True)
