@@ -44,13 +44,13 @@ def id_or_last(column: Column) -> Column:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """(key_id, key_hash, text): the two keys tell documents apart even if an
-    id is null or given twice; rows equal in id and text share their keys and
-    have equal results."""
+    """(key_id, key_hash, text, row): the two keys tell documents apart even if
+    an id is null or given twice; rows equal in id and text share their keys and
+    have equal results. ``row`` holds the other columns."""
     ship_package(docs.sparkSession)
     return docs.select(
         id_or_last(F.col("doc_id")).alias("key_id"),
         F.xxhash64("text").alias("key_hash"),
         F.coalesce(F.col("text"), F.lit("")).alias("text"),
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"),
     )

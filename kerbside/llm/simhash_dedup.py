@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm.common import read_documents, save
+from kerbside.llm.common import LAST_ID, id_or_last, read_documents, save
 from kerbside.llm.components import smallest_reachable, spanning_links
 from kerbside.session import ship_package
 
@@ -47,15 +47,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row."""
+    """(doc_id, text_hash, fingerprint) of every row."""
     ship_package(docs.sparkSession)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+            yield pd.DataFrame({"key": batch["key"], "text_hash": batch["text_hash"], "fingerprint": prints.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rows, "doc_id long, fingerprint long")
+    known = docs.select(id_or_last(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("text_hash"), "text")
+    found = known.mapInPandas(rows, "key long, text_hash long, fingerprint long")
+    return found.select(F.nullif("key", F.lit(LAST_ID)).alias("doc_id"), "text_hash", "fingerprint")
 
 
 def _variants(prints: DataFrame) -> DataFrame:
@@ -117,21 +119,33 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs``.
+    """(doc_id, text_hash, fingerprint, component_id, root) of every row.
 
     ``component_id`` is the smallest doc_id that links reach, the document's own
-    included; documents link if their fingerprints differ in at most
-    ``max_bits`` bits. Texts are compared without the case of A-Z, by words
-    between ASCII white space. Null, empty and blank texts have fingerprint
-    zero and link like any other. A null doc_id stays null and is never the
-    smallest, unless its whole component has none. Other columns are ignored.
+    included, and ``root`` a fingerprint that names the group; documents link if
+    their fingerprints differ in at most ``max_bits`` bits. Texts are compared
+    without the case of A-Z, by words between ASCII white space. Null, empty and
+    blank texts have fingerprint zero and link like any other. A null doc_id
+    stays null and is never the smallest, unless its whole group has none.
+    Other columns are ignored.
     """
     prints = save(fingerprints(docs, shingle_words), "fingerprints")
     distinct = save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low")), "distinct-fingerprints")
     roots = smallest_reachable(fingerprint_links(distinct.select("fingerprint"), max_bits))
     placed = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = placed.groupBy("root").agg(F.min("low").alias("component_id"))
-    return prints.join(placed.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    placed = placed.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return prints.join(placed, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row for each near-duplicate group, that of its smallest
+    doc_id; if several rows share that id, the one with the smallest text hash,
+    and one of rows that are equal in both."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits).select("root", id_or_last(F.col("doc_id")).alias("key"), "text_hash")
+    first = groups.groupBy("root").agg(F.min(F.struct("key", "text_hash")).alias("first")).select("first.*")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), id_or_last(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("text_hash"))
+    return keyed.join(first, ["key", "text_hash"]).dropDuplicates(["key", "text_hash"]).select("row.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,31 +70,32 @@ def remove_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     Words are runs of characters other than ASCII white space. Each word that
     lies in a window of ``length`` words whose word sequence also starts in a
     document with a smaller ``doc_id`` is removed; windows are judged on the
-    input. Returns doc_id, kept_text (the kept words joined by one space),
-    n_words, n_removed and kept_sha256, one row for each input row. A null
-    text has no words; texts shorter than a window stay whole; a null id
-    counts as the largest id; rows with the same id never remove each other.
-    Other columns are ignored.
+    input. Returns (row, text, n_words, n_removed, kept_sha256), one row for
+    each input row: ``row`` holds the other columns as they were, ``text`` the
+    kept words joined by one space, or the text as it was if nothing goes.
+
+    A null text has no words and becomes empty; texts shorter than a window
+    stay whole; a null id counts as the largest id; rows with the same id never
+    remove each other.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, firsts, counts in zip(batch["text"], batch["first"], batch["count"]):
-                words = text.encode("utf-8", "surrogatepass").split()
-                n = len(words)
-                if firsts is not None:
-                    gone = covered(n, firsts, counts, length)
-                    words = [w for w, g in zip(words, gone.tolist()) if not g]
-                kept = b" ".join(words)
-                out.append((kept.decode("utf-8", "replace"), n, n - len(words), hashlib.sha256(kept).hexdigest()))
-            result = pd.DataFrame(out, columns=["kept_text", "n_words", "n_removed", "kept_sha256"])
-            yield result.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *result.columns]]
-
-    schema = "doc_id long, kept_text string, n_words long, n_removed long, kept_sha256 string"
-    return with_spans(keyed_texts(docs), repeated_passages(docs, length, anchor), "left").mapInPandas(rows, schema)
+    @F.pandas_udf("text string, n_words long, n_removed long, kept_sha256 string")
+    def kept(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, first, count in zip(texts, firsts, counts):
+            words = text.encode("utf-8", "surrogatepass").split()
+            n = len(words)
+            if first is not None:
+                gone = covered(n, first, count, length)
+                words = [w for w, g in zip(words, gone.tolist()) if not g]
+            left = b" ".join(words)
+            out.append((text if len(words) == n else left.decode("utf-8", "replace"), n, n - len(words), hashlib.sha256(left).hexdigest()))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_removed", "kept_sha256"])
+
+    found = with_spans(keyed_texts(docs), repeated_passages(docs, length, anchor), "left")
+    return found.select("row", kept("text", "first", "count").alias("kept")).select("row", "kept.*")
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document as repeats of earlier documents."""
-    return remove_passages(read_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return remove_passages(read_documents(spark, data_dir)).select("row.doc_id", "n_words", "n_removed", "kept_sha256")

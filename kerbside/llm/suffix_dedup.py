@@ -179,28 +179,30 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int =
     Texts are UTF-8 bytes. Each byte that lies in a ``length``-byte string that
     starts anywhere else too, in the same or another document, is removed;
     strings never cross documents, may overlap, and are judged on the input.
-    Returns doc_id, kept (the remaining bytes), n_bytes, n_removed, n_spans
-    (removed stretches) and kept_sha256, one row for each input row. A null
-    text is empty; shorter texts stay whole. Rows that share both id and text
-    repeat each other. Other columns are ignored.
+    Returns (row, kept, n_bytes, n_removed, n_spans, kept_sha256), one row for
+    each input row: ``row`` holds the other columns, ``kept`` the remaining
+    bytes, and ``n_spans`` counts the removed stretches.
+
+    A null text is empty, and shorter texts stay whole. Null and repeated ids
+    are no obstacle: every row counts as a document of its own.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, firsts, counts in zip(batch["text"], batch["first"], batch["count"]):
-                data = text.encode("utf-8", "surrogatepass")
-                gone = np.zeros(len(data), bool) if firsts is None else covered(len(data), firsts, counts, length)
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                out.append((kept, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
-            result = pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-            yield result.assign(doc_id=batch["doc_id"].to_numpy())[["doc_id", *result.columns]]
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def kept(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, first, count in zip(texts, firsts, counts):
+            data = text.encode("utf-8", "surrogatepass")
+            gone = np.zeros(len(data), bool) if first is None else covered(len(data), first, count, length)
+            left = np.frombuffer(data, np.uint8)[~gone].tobytes()
+            spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
+            out.append((left, len(data), len(data) - len(left), spans, hashlib.sha256(left).hexdigest()))
+        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    return with_spans(keyed_texts(docs), repeated_strings(docs, length, anchor), "left").mapInPandas(rows, schema)
+    found = with_spans(keyed_texts(docs), repeated_strings(docs, length, anchor), "left")
+    return found.select("row", kept("text", "first", "count").alias("found")).select("row", "found.*")
 
 
 def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document as strings that occur elsewhere too."""
-    return remove_repeated_strings(read_documents(spark, data_dir)).drop("kept")
+    found = remove_repeated_strings(read_documents(spark, data_dir))
+    return found.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
