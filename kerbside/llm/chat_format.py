@@ -40,7 +40,7 @@ def text_part(text: Column) -> Column:
 def _shown(part: Column, index: Column) -> Column:
     """What stands for one content part: its text, or a numbered placeholder."""
     placeholder = F.concat(F.lit("<part:"), escape(part["type"]), F.lit(":"), (index + 1).cast("string"), F.lit(">"))
-    return F.when(part["type"] == "text", escape(part["text"])).otherwise(F.coalesce(placeholder, F.lit("")))
+    return F.when(part["type"] == "text", escape(part["text"])).when(part["type"].isNotNull(), placeholder).otherwise("")
 
 
 def format_conversations(messages: DataFrame, learnt_roles: tuple[str, ...] = LEARNT_ROLES) -> DataFrame:

@@ -29,7 +29,6 @@ ANCHOR = 60
 BUCKET_STRINGS = 1500
 CROWDED = 1500
 BLOCK = 16
-SHIFT = 7  # symbols are counted in blocks of 2 ** SHIFT
 END = 0xFF  # no byte of UTF-8 text
 
 
@@ -37,10 +36,12 @@ def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     """(string number, start) of every ``length``-byte window that some other
     place of the strings has too.
 
-    Rows stand for suffixes in sorted order. A round extends the suffix of each
-    unfinished string by the symbol before it; the new row's place follows from
-    the number of smaller symbols and of equal symbols before the old row. The
-    common prefix with the row before is kept for suffixes that hold a window.
+    Rows stand for suffixes in sorted order. A row names its string and size,
+    and so the transform's symbol, the byte before the suffix; it also links to
+    the row of the suffix without its first byte. A round puts that symbol in
+    front of the newest suffix of each unfinished string. Among rows with the
+    same first byte, links rise, so they tell where the longer suffix belongs.
+    Last, neighbouring rows are compared for a common prefix of a window.
     """
     m = len(strings)
     sizes = np.fromiter(map(len, strings), np.int64, m)
@@ -48,44 +49,37 @@ def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     text = np.full((m, width + 1), END, np.uint8)
     for i, s in enumerate(strings):
         text[i, width + 1 - len(s) :] = np.frombuffer(s, np.uint8)
-    alphabet = np.unique(text)
-    letters = len(alphabet)
-    text = np.searchsorted(alphabet, text).astype(np.uint8)
-    end = letters - 1
     total = int(sizes.sum()) + m
     with tempfile.TemporaryDirectory() as folder:
-        files = [
-            tuple(np.memmap(os.path.join(folder, f"{k}-{name}"), kind, "w+", shape=total) for name, kind in (("symbol", np.uint8), ("owner", np.int32)))
-            for k in range(2)
-        ]
-        (symbols, owners), spare = files
-        symbols[:m], owners[:m] = text[:, width], np.arange(m)
+        files = [[np.memmap(os.path.join(folder, f"{name}-{k}"), np.int32, "w+", shape=total) for name in ("owners", "links")] for k in range(2)]
+        (owners, links), spare = files
+        owners[:m] = np.arange(m)
         n, rows, who = m, np.arange(m), np.arange(m)
-        within, offsets = np.arange(1 << SHIFT), (np.arange(total) >> SHIFT) * letters
-        for column in range(width - 1, -1, -1):
-            current = symbols[:n]
-            active = current[rows] != end
-            rows, who = rows[active], who[active]
-            if not len(rows):
+        counts = np.zeros(257, np.int64)  # rows by first byte, moved up by one; the empty suffixes come first
+        counts[0] = m
+        for column in range(width, -1, -1):
+            symbols = text[who, column]
+            order = np.argsort(symbols, kind="stable")
+            order = order[: np.searchsorted(symbols[order], END)]
+            if not len(order):
                 break
-            blocks = (n >> SHIFT) + 1
-            table = np.bincount(offsets[:n] + current, minlength=blocks * letters).reshape(blocks, letters)
-            before = np.cumsum(table, axis=0) - table
-            counts = table.sum(axis=0)
-            counts[end] = 0
-            smaller = np.cumsum(counts) - counts
-            symbol, block = current[rows].astype(np.int64), rows >> SHIFT
-            near = (block << SHIFT)[:, None] + within
-            inside = (symbols[np.minimum(near, n - 1)] == symbol[:, None]) & (near < rows[:, None])
-            places = m + smaller[symbol] + before[block, symbol] + inside.sum(axis=1)
-            order = np.argsort(places)
-            rows, who = places[order], who[order]
-            old = np.ones(n + len(rows), bool)
-            old[rows] = False
-            for source, target, new in ((symbols, spare[0], text[who, column]), (owners, spare[1], who + m * (width - column))):
-                target[: len(old)][old] = source[:n]
-                target[rows] = new
-            (symbols, owners), spare, n = spare, (symbols, owners), len(old)
+            rows, who, symbols = rows[order], who[order], symbols[order]
+            edges = np.cumsum(counts)
+            first = np.concatenate(([0], np.flatnonzero(np.diff(symbols)) + 1, [len(symbols)])).tolist()
+            places = np.empty(len(rows), np.int64)
+            for low, high in zip(first, first[1:]):
+                start, stop = edges[symbols[low]], edges[int(symbols[low]) + 1]
+                places[low:high] = start + np.searchsorted(links[start:stop], rows[low:high])
+            new = places + np.arange(len(places))
+            old = np.ones(n + len(new), bool)
+            old[new] = False
+            moved = np.flatnonzero(old).astype(np.int32)
+            spare[0][: len(old)][old] = owners[:n]
+            spare[0][new] = who + m * (width + 1 - column)
+            spare[1][: len(old)][old] = moved[links[:n]]
+            spare[1][new] = moved[rows]
+            counts[1:] += np.bincount(symbols, minlength=256)
+            (owners, links), spare, n, rows = spare, [owners, links], len(old), new
         string, size = owners[:n] % m, owners[:n] // m
         at = np.flatnonzero((size[1:] >= length) & (size[:-1] >= length)) + 1
         views = np.lib.stride_tricks.sliding_window_view(text, length, axis=1)
