@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.common import LAST_ID, id_or_last, read_documents, save
 from kerbside.llm.components import smallest_reachable, spanning_links
-from kerbside.session import ship_package
+from kerbside.session import default_parallelism, ship_package
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -104,7 +104,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     most 3) of each other, directly or through others."""
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be 0 to 3: a half may differ in one bit only")
-    variants = _variants(prints)
+    variants = _variants(prints.repartition(default_parallelism(prints.sparkSession), "fingerprint"))
     shared = save(
         variants.groupBy("variant")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
