@@ -268,7 +268,6 @@ def drop_all_recipe(raw: DataFrame, cap: float = 25.0) -> DataFrame:
     df = df.withColumns({"fuel_consumption_l_100km": litres_unit_checked(), "fuel_consumption_g_km": g_km_unit_checked()})
     df = type_columns(df)
     df = recover_placeholder(df).drop("recovered")
-    df = add_registration_month(df)
     df = add_age(df)
     df = df.drop(*SPENT_COLUMNS, "year")
     df = drop_incomplete(df).persist()

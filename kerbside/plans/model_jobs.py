@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ from kerbside.plans.feature_jobs import CHAIN_TARGETS, assembled_features
 from kerbside.session import checkpoint, ensure_checkpoint_dir, ship_package
 from kerbside.sources.tables import read_listings, read_segments
 
+# Models of a search that are fitted at the same time.
+PARALLEL_FITS = 8
+
 
 def _scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for model files under the session's checkpoint folder."""
@@ -118,9 +122,8 @@ def repair_training_consumption(spark: SparkSession, data_dir: str) -> DataFrame
     outliers, and replace regression outliers of consumption by the fit."""
     df = add_age(minimal_recipe(read_listings(spark, data_dir)))
     df = holdout_split(df, 0.2).filter(F.col("split") == "train").drop("split")
-    df = df.drop("fuel_consumption_g_km", "power_kw", "registration_month", "offer_description")
-    df = recover_placeholder(df.withColumn("fuel_consumption_g_km", F.lit(None).cast("double")), context=("brand", "power_ps", "transmission_type", "fuel_type"))
-    df = df.drop("fuel_consumption_g_km").drop("year")
+    df = recover_placeholder(df)
+    df = df.drop("fuel_consumption_g_km", "power_kw", "registration_month", "offer_description", "year")
     df = df.filter(F.col("power_ps").isNotNull() & (F.col("power_ps") != 0))
     df = df.withColumn("fuel_consumption_l_100km", F.coalesce(F.col("fuel_consumption_l_100km"), F.lit(0.0)))
     df = checkpoint(df)
@@ -139,15 +142,14 @@ def _boosted(spark: SparkSession, data_dir: str, with_segment: bool = False, par
     if with_segment:
         scaled = segment_of_listing(scaled, read_segments(spark, data_dir))
         cats.append("segment")
-    train = scaled.filter(F.col("split") == "train")
-    model = B.fit_boosted(train, NUMERIC_FEATURES, cats, LABEL, params)
-    return scaled, model, cats
+    model = B.fit_boosted(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, cats, LABEL, params)
+    return scaled, model
 
 
 def boosted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (200 trees, rate 0.1, depth 7, row and column sampling
     0.8) on the assembled features; predictions for test rows."""
-    scaled, model, _ = _boosted(spark, data_dir)
+    scaled, model = _boosted(spark, data_dir)
     test = scaled.filter(F.col("split") == "test")
     return model.transform(test).select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
@@ -155,7 +157,7 @@ def boosted_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with the vehicle segment as a feature: test errors
     overall and per band of the true price."""
-    scaled, model, _ = _boosted(spark, data_dir, with_segment=True)
+    scaled, model = _boosted(spark, data_dir, with_segment=True)
     test = scaled.filter((F.col("split") == "test") & F.col(LABEL).isNotNull())
     pred = model.transform(test).select(F.col(LABEL).alias("actual"), "prediction")
     banded = pred.withColumns({"band": price_band_label("actual"), "band_index": price_band_index("actual")})
@@ -169,68 +171,60 @@ def price_boosted_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Top 20 features of the boosted model by normalised gain, with the
     number of splits on each."""
-    scaled, model, cats = _boosted(spark, data_dir)
-    names = B.feature_names(model, NUMERIC_FEATURES, cats)
-    imp = model.stages[-1].featureImportances.toArray()
+    _, model = _boosted(spark, data_dir)
+    gains = model.trees.featureImportances.toArray()
     nodes = B.tree_nodes(model, spark, _scratch(spark, "gbt"))
-    splits = nodes.filter(F.col("left") != -1).groupBy("feature").agg(F.count(F.lit(1)).alias("splits")).collect()
-    counts = {r["feature"]: r["splits"] for r in splits}
-    rows = [(names[i] if i < len(names) else f"f{i}", float(imp[i]), int(counts.get(i, 0))) for i in range(len(imp))]
+    splits = {r["feature"]: r["splits"] for r in nodes.filter(F.col("left") != -1).groupBy("feature").agg(F.count(F.lit(1)).alias("splits")).collect()}
+    rows = [(name, float(gains[i]) if i < len(gains) else 0.0, splits.get(i, 0)) for i, name in enumerate(model.names)]
     rows.sort(key=lambda r: (-r[1], r[0]))
-    ranked = [(n, g, s, i + 1) for i, (n, g, s) in enumerate(rows[:top])]
+    ranked = [(*r, i + 1) for i, r in enumerate(rows[:top])]
     return spark.createDataFrame(ranked, "feature string, gain double, splits bigint, rank int")
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_predictions(spark: SparkSession, data_dir: str, params: dict | None = None) -> DataFrame:
     """Per-feature additive contributions of the boosted model for every
     test prediction (contributions plus the base value equal the prediction),
     in long form with the mean absolute contribution per feature.
 
     The tree table is small (trees x nodes) and is shipped to every task;
-    test rows are explained in Arrow batches."""
-    scaled, model, cats = _boosted(spark, data_dir)
-    names = B.feature_names(model, NUMERIC_FEATURES, cats)
-    gbt = model.stages[-1]
-    nodes = B.tree_nodes(model, spark, _scratch(spark, "gbt")).toPandas()
-    weights = np.array(gbt.treeWeights)
-    n_features = gbt.numFeatures
-    test = model.transform(scaled.filter(F.col("split") == "test"))
+    test rows are explained in Arrow batches, all rows of a batch at once."""
     from pyspark.ml.functions import vector_to_array
 
+    scaled, model = _boosted(spark, data_dir, params=params)
+    nodes = B.tree_nodes(model, spark, _scratch(spark, "gbt")).toPandas()
+    weights, names = np.array(model.trees.treeWeights), np.array(model.names)
+    test = model.transform(scaled.filter(F.col("split") == "test"))
     rows = test.select("row_id", vector_to_array("features").alias("f"), "prediction")
 
     def explain(batches):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf["f"].to_numpy())
-            contrib, base = B.path_contributions(nodes, weights, x, n_features)
-            nz = np.nonzero(contrib)
+            contrib, base = B.path_contributions(nodes, weights, np.stack(pdf["f"].to_numpy()), len(names))
             yield pd.DataFrame(
                 {
-                    "row_id": pdf["row_id"].to_numpy()[nz[0]],
-                    "feature_index": nz[1].astype(np.int32),
-                    "contribution": contrib[nz],
+                    "row_id": np.repeat(pdf["row_id"].to_numpy(), len(names)),
+                    "feature": np.tile(names, len(pdf)),
+                    "contribution": contrib.ravel(),
                     "base": base,
+                    "prediction": np.repeat(pdf["prediction"].to_numpy(), len(names)),
                 }
             )
 
     ship_package(spark)
-    long = rows.mapInPandas(explain, "row_id long, feature_index int, contribution double, base double")
-    name_map = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(i), F.lit(n))])
-    long = long.withColumn("feature", F.try_element_at(name_map, F.col("feature_index")))
-    n_test = rows.count()
-    mean_abs = long.groupBy("feature").agg((F.sum(F.abs("contribution")) / F.lit(max(n_test, 1))).alias("mean_abs_contribution"))
-    return long.join(mean_abs, "feature").select("row_id", "feature", "contribution", "base", "mean_abs_contribution")
+    long = checkpoint(rows.mapInPandas(explain, "row_id long, feature string, contribution double, base double, prediction double"))
+    mean_abs = long.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
+    return long.join(mean_abs, "feature").select("row_id", "feature", "contribution", "base", "prediction", "mean_abs_contribution")
 
 
 def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20, folds: int = 3, seed: int = 42, max_trees: int = 100) -> DataFrame:
     """Seeded random draws of boosting settings scored by cross-validated MAE
     on the training rows; ``best`` marks the winner. The number of trees is
-    drawn up to ``max_trees``."""
+    drawn up to ``max_trees``. Each fold is encoded once, and models are fitted
+    side by side."""
     rng = random.Random(seed)
     draws = []
-    for i in range(n_iter):
+    for _ in range(n_iter):
         draws.append(
             {
                 "n_estimators": rng.randrange(50, max_trees + 1),
@@ -241,20 +235,26 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20,
             }
         )
     scaled, _ = _features(spark, data_dir)
-    train = assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds)
-    train = checkpoint(train)
-    results = []
-    for i, p in enumerate(draws):
-        maes = []
-        for f in range(folds):
-            model = B.fit_boosted(train.filter(F.col("fold") != f), NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, p, seed)
-            pred = model.transform(train.filter(F.col("fold") == f))
-            maes.append(pred.agg(F.avg(F.abs(F.col(LABEL) - F.col("prediction")))).first()[0])
-        results.append((i, p["n_estimators"], p["learning_rate"], p["max_depth"], p["subsample"], p["colsample_bytree"], float(np.mean(maes))))
+    train = checkpoint(assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds))
+    prepared = []
+    for f in range(folds):
+        rest = train.filter(F.col("fold") != f)
+        encoder = B.TargetEncoder(rest, CATEGORICAL_FEATURES, LABEL)
+        own = B.assemble(encoder.transform(train.filter(F.col("fold") == f)), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+        prepared.append([checkpoint(x.select("features", F.col(LABEL).cast("double").alias(LABEL))) for x in (B.assemble(encoder.transform(rest, True), NUMERIC_FEATURES, CATEGORICAL_FEATURES), own)])
+
+    def score(job: tuple[int, int]) -> float:
+        fit_rows, own = prepared[job[1]]
+        pred = B.fit_trees(fit_rows, LABEL, draws[job[0]], seed).transform(own)
+        return pred.agg(F.avg(F.abs(F.col(LABEL) - F.col("prediction")))).first()[0]
+
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        maes = list(pool.map(score, [(i, f) for i in range(n_iter) for f in range(folds)]))
+    results = [(i, *p.values(), float(np.mean(maes[i * folds : (i + 1) * folds]))) for i, p in enumerate(draws)]
     best = min(results, key=lambda r: (r[-1], r[0]))[0]
-    rows = [r + (r[0] == best,) for r in results]
     return spark.createDataFrame(
-        rows, "draw int, n_estimators int, learning_rate double, max_depth int, subsample double, colsample_bytree double, cv_mae double, best boolean"
+        [r + (r[0] == best,) for r in results],
+        "draw int, n_estimators int, learning_rate double, max_depth int, subsample double, colsample_bytree double, cv_mae double, best boolean",
     )
 
 

@@ -35,7 +35,7 @@ def test_context_chain_never_changes_known_values(spark, small_dir):
 def test_strict_recipe_has_no_rare_models(spark, mid_dir):
     df = cleaning.clean_listings_strict(spark, mid_dir, min_count=20)
     counts = df.groupBy("model").count().agg(F.min("count")).first()[0]
-    assert counts >= 1
+    assert counts >= 20
     assert df.filter(F.col("model").isNull()).count() == 0
     assert set(r[0] for r in df.select("split").distinct().collect()) <= {"train", "test"}
 

@@ -141,19 +141,21 @@ def test_knn_grid_search_marks_one_best(spark, small_dir):
 
 
 def test_boosted_contributions_add_up(spark, small_dir):
+    out = model_jobs.explain_predictions(spark, small_dir, {"n_estimators": 12, "max_depth": 7}).toPandas()
+    per_row = out.groupby("row_id").agg(total=("contribution", "sum"), base=("base", "first"), prediction=("prediction", "first"), n=("feature", "nunique"))
+    assert len(per_row) > 200
+    assert (per_row.n == len(NUMERIC_FEATURES) + len(CATEGORICAL_FEATURES)).all()
+    np.testing.assert_allclose(per_row.total + per_row.base, per_row.prediction, rtol=1e-9, atol=1e-6)
+
+
+def test_boosted_gains_carry_the_right_names(spark):
     from kerbside.models import boosted as B
 
-    scaled, _ = model_jobs._features(spark, small_dir)
-    train = scaled.filter(F.col("split") == "train")
-    model = B.fit_boosted(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, {"n_estimators": 5, "max_depth": 3})
-    nodes = B.tree_nodes(model, spark, tempfile.mkdtemp()).toPandas()
-    gbt = model.stages[-1]
-    from pyspark.ml.functions import vector_to_array
-
-    pred = model.transform(scaled.filter(F.col("split") == "test")).select(vector_to_array("features").alias("f"), "prediction").limit(50).toPandas()
-    x = np.stack(pred.f.to_numpy())
-    contrib, base = B.path_contributions(nodes, np.array(gbt.treeWeights), x, gbt.numFeatures)
-    np.testing.assert_allclose(base + contrib.sum(axis=1), pred.prediction.to_numpy(), rtol=1e-9, atol=1e-6)
+    rows = [(i, float(i % 7), f"kind{i % 3}", f"shade{i % 5}", 1000.0 * (i % 3)) for i in range(600)]
+    train = spark.createDataFrame(rows, "row_id long, size double, kind string, shade string, price double")
+    model = B.fit_boosted(train, ["size"], ["shade", "kind"], "price", {"n_estimators": 3, "max_depth": 3})
+    gains = dict(zip(model.names, model.trees.featureImportances.toArray()))
+    assert max(gains, key=gains.get) == "kind"
 
 
 def test_models_beat_the_group_mean_baseline(spark, small_dir):
