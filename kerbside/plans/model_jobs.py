@@ -35,6 +35,7 @@ from kerbside.sources.tables import read_listings, read_segments
 
 # Models of a search that are fitted at the same time.
 PARALLEL_FITS = 8
+ROWS_PER_TASK = 50_000
 
 
 def _scratch(spark: SparkSession, name: str) -> str:
@@ -236,12 +237,13 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20,
         )
     scaled, _ = _features(spark, data_dir)
     train = checkpoint(assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds))
+    parts = train.count() // ROWS_PER_TASK + 1  # every level of every tree is a job, so tiny tasks would cost most
     prepared = []
     for f in range(folds):
         rest = train.filter(F.col("fold") != f)
         encoder = B.TargetEncoder(rest, CATEGORICAL_FEATURES, LABEL)
         own = B.assemble(encoder.transform(train.filter(F.col("fold") == f)), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-        prepared.append([checkpoint(x.select("features", F.col(LABEL).cast("double").alias(LABEL))) for x in (B.assemble(encoder.transform(rest, True), NUMERIC_FEATURES, CATEGORICAL_FEATURES), own)])
+        prepared.append([checkpoint(x.select("features", F.col(LABEL).cast("double").alias(LABEL)).repartition(parts)) for x in (B.assemble(encoder.transform(rest, True), NUMERIC_FEATURES, CATEGORICAL_FEATURES), own)])
 
     def score(job: tuple[int, int]) -> float:
         fit_rows, own = prepared[job[1]]

@@ -12,6 +12,7 @@ from kerbside.operators.split import assign_folds as folds_of, holdout_split as
 from kerbside.plans.cleaning import clean_listings_all_fuels, split_listings_train_test
 from kerbside.sources.tables import read_listings
 
+MILEAGE_BAND_KM = 25_000
 CORRELATION_COLUMNS = (
     "price_in_euro",
     "year",
@@ -184,6 +185,26 @@ FROM bw, (SELECT range AS bin FROM range(1, 51)) g LEFT JOIN c ON c.bin = g.bin"
 )
 
 
+def listings_price_by_mileage_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles per brand, model and mileage band: a depreciation curve
+    for every model. Bands are 25,000 km wide and include their upper edge."""
+    band = F.greatest(F.ceil(F.col("mileage_in_km") / MILEAGE_BAND_KM), F.lit(1)) * F.lit(float(MILEAGE_BAND_KM))
+    rows = clean_listings_all_fuels(spark, data_dir).where("price_in_euro IS NOT NULL AND mileage_in_km IS NOT NULL")
+    stats = rows.groupBy("brand", "model", band.alias("mileage_up_to")).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("price_in_euro", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
+    )
+    quartiles = (F.col("q")[i].alias(name) for i, name in enumerate(("q1_price", "median_price", "q3_price")))
+    return stats.select("brand", "model", "mileage_up_to", "n", *quartiles)
+
+
+LISTINGS_PRICE_BY_MILEAGE_BAND_SQL = q.with_clean(
+    """
+SELECT brand, model, (greatest(ceil(mileage_in_km / 25000), 1) * 25000)::DOUBLE AS mileage_up_to, count(*) AS n,
+  quantile_cont(price_in_euro, 0.25) AS q1_price, quantile_cont(price_in_euro, 0.5) AS median_price, quantile_cont(price_in_euro, 0.75) AS q3_price
+FROM clean WHERE price_in_euro IS NOT NULL AND mileage_in_km IS NOT NULL GROUP BY 1, 2, 3"""
+)
+
+
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of price per fuel type."""
     return P.box_stats(clean_listings_all_fuels(spark, data_dir), "fuel_type", "price_in_euro")
