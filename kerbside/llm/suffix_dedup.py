@@ -25,7 +25,7 @@ from kerbside.llm.common import keyed_texts, read_documents, save
 from kerbside.llm.windows import byte_bounds, covered, run_table, runs, with_spans
 
 LENGTH = 200
-ANCHOR = 60
+ANCHOR = 100
 BUCKET_STRINGS = 1500
 CROWDED = 1500
 BLOCK = 16
@@ -36,59 +36,81 @@ def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.
     """(string number, start) of every ``length``-byte window that some other
     place of the strings has too.
 
-    Rows stand for suffixes in sorted order. A row names its string and size,
-    and so the transform's symbol, the byte before the suffix; it also links to
-    the row of the suffix without its first byte. A round puts that symbol in
-    front of the newest suffix of each unfinished string. Among rows with the
-    same first byte, links rise, so they tell where the longer suffix belongs.
-    Last, neighbouring rows are compared for a common prefix of a window.
+    Rows stand for suffixes in sorted order, in two files. ``links`` holds a
+    suffix's first byte and, in its low bits, the row of the suffix without it:
+    the transform seen from the other side. Both together rise from row to row.
+    ``common`` is the number of bytes shared with the row before. A round puts
+    one symbol in front of the newest suffix of each unfinished string, finds
+    its place by ``links``, and renews ``common`` where rows have a new neighbour.
     """
     m = len(strings)
     sizes = np.fromiter(map(len, strings), np.int64, m)
     width = int(sizes.max())
-    text = np.full((m, width + 1), END, np.uint8)
+    text = np.full((width + 1, m), END, np.uint8)
     for i, s in enumerate(strings):
-        text[i, width + 1 - len(s) :] = np.frombuffer(s, np.uint8)
+        text[width + 1 - len(s) :, i] = np.frombuffer(s, np.uint8)
     total = int(sizes.sum()) + m
+    bits = total.bit_length()
+    kind = np.int32 if bits < 24 else np.int64
     with tempfile.TemporaryDirectory() as folder:
-        files = [[np.memmap(os.path.join(folder, f"{name}-{k}"), np.int32, "w+", shape=total) for name in ("owners", "links")] for k in range(2)]
-        (owners, links), spare = files
-        owners[:m] = np.arange(m)
+        files, spare = ([np.memmap(os.path.join(folder, f"{name}-{k}"), kind, "w+", shape=total + 1) for name in ("links", "common")] for k in range(2))
+        files[0][:m], files[1][: m + 1] = -1, 0
         n, rows, who = m, np.arange(m), np.arange(m)
-        counts = np.zeros(257, np.int64)  # rows by first byte, moved up by one; the empty suffixes come first
-        counts[0] = m
         for column in range(width, -1, -1):
-            symbols = text[who, column]
+            symbols = text[column, who]
             order = np.argsort(symbols, kind="stable")
             order = order[: np.searchsorted(symbols[order], END)]
             if not len(order):
                 break
-            rows, who, symbols = rows[order], who[order], symbols[order]
-            edges = np.cumsum(counts)
-            first = np.concatenate(([0], np.flatnonzero(np.diff(symbols)) + 1, [len(symbols)])).tolist()
-            places = np.empty(len(rows), np.int64)
-            for low, high in zip(first, first[1:]):
-                start, stop = edges[symbols[low]], edges[int(symbols[low]) + 1]
-                places[low:high] = start + np.searchsorted(links[start:stop], rows[low:high])
-            new = places + np.arange(len(places))
+            who = who[order]
+            link = (symbols[order].astype(kind) << bits) | rows[order].astype(kind)
+            (links, common), (new_links, new_common) = files, spare
+            places = np.searchsorted(links[:n], link)
+            new = places + np.arange(len(link))
             old = np.ones(n + len(new), bool)
             old[new] = False
-            moved = np.flatnonzero(old).astype(np.int32)
-            spare[0][: len(old)][old] = owners[:n]
-            spare[0][new] = who + m * (width + 1 - column)
-            spare[1][: len(old)][old] = moved[links[:n]]
-            spare[1][new] = moved[rows]
-            counts[1:] += np.bincount(symbols, minlength=256)
-            (owners, links), spare, n, rows = spare, [owners, links], len(old), new
-        string, size = owners[:n] % m, owners[:n] // m
-        at = np.flatnonzero((size[1:] >= length) & (size[:-1] >= length)) + 1
-        views = np.lib.stride_tricks.sliding_window_view(text, length, axis=1)
-        equal = np.concatenate([
-            (views[string[a], width + 1 - size[a]] == views[string[a - 1], width + 1 - size[a - 1]]).all(axis=1)
-            for a in np.array_split(at, len(at) // 20_000 + 1)
-        ])
-        hits = np.unique(np.concatenate([at[equal], at[equal] - 1]))
-        return string[hits], (sizes[string[hits]] - size[hits])
+            new_links[: len(old)][old], new_links[new] = links[:n], link
+            new_common[: len(old)][old] = common[:n]
+            _renew_common(new_links[: len(old)], common, new_common, new, bits)
+            moved = np.repeat(np.arange(len(new) + 1, dtype=kind), np.diff(places, prepend=0, append=n))
+            new_links[m : len(old)] += moved.take(new_links[m : len(old)] & ((1 << bits) - 1), mode="clip")
+            n, files, spare, rows = len(old), spare, files, new
+        same = files[1][: n + 1] >= length
+        string, size = _suffixes(files[0][:n], m, bits)
+        hits = np.flatnonzero(same[:-1] | same[1:])
+        return string[hits], sizes[string[hits]] - size[hits]
+
+
+def _renew_common(links: np.ndarray, before: np.ndarray, common: np.ndarray, new: np.ndarray, bits: int) -> None:
+    """Set ``common`` for new rows and the rows after them.
+
+    Two suffixes with the same first byte share one byte more than the suffixes
+    that follow it, and those share the least of ``before`` between their rows.
+    """
+    after = new[np.diff(new, append=len(links)) > 1] + 1
+    rows = np.concatenate((new, after))
+    low, high = links[rows - 1], links[rows]
+    alike = low >> bits == high >> bits
+    common[rows] = 0
+    common[len(links)] = 0
+    rows, low, high = rows[alike], low[alike], high[alike]
+    if len(rows):
+        bounds = np.stack((low, high), axis=1) & ((1 << bits) - 1)
+        order = np.argsort(-bounds[:, 1])  # so that only the ranges themselves are read
+        common[rows[order]] = np.minimum.reduceat(before, bounds[order].ravel() + 1)[::2] + 1
+
+
+def _suffixes(links: np.ndarray, m: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """String number and size of each row's suffix, from the empty ones upwards."""
+    longer = np.full(len(links), -1)
+    longer[links[m:] & ((1 << bits) - 1)] = np.arange(m, len(links))
+    string, size = np.zeros((2, len(links)), np.int64)
+    who, rows, n = np.arange(m), np.arange(m), 0
+    while len(rows):
+        string[rows], size[rows] = who, n
+        rows, n = longer[rows], n + 1
+        who, rows = who[rows >= 0], rows[rows >= 0]
+    return string, size
 
 
 def _strings(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
