@@ -31,7 +31,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHO
     """(key_id, key_hash, first, count): runs of windows, each of which also
     starts in a document with a smaller id."""
     texts = keyed_texts(docs)
-    paths = save(run_table(texts, word_bounds, length, anchor), "paths")
+    paths = save(run_table(texts, word_bounds, length, anchor).drop("place"), "paths")
     anchors = (
         paths.groupBy("anchor")
         .agg(F.min("key_id").alias("low"), F.max("key_id").alias("high"), (F.min("print") != F.max("print")).alias("branches"))

@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest as digest
 
 from kerbside.llm.common import keyed_texts, read_documents, save
 from kerbside.llm.windows import byte_bounds, covered, run_table, runs, with_spans
@@ -113,7 +114,17 @@ def _suffixes(links: np.ndarray, m: int, bits: int) -> tuple[np.ndarray, np.ndar
     return string, size
 
 
-def _strings(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+def _sides(string: bytes, place: int, anchor: int, length: int) -> tuple[int | None, int | None]:
+    """Fingerprints of the bytes left and right of a string's anchor.
+
+    A window holds the anchor and, on one side of it at least, half of its other
+    bytes. Strings that agree on neither side share no window."""
+    side, end = (length - anchor + 1) // 2, place + anchor
+    left = digest(string[place - side : place]) >> 1 if place >= side else None
+    return left, digest(string[end : end + side]) >> 1 if end + side <= len(string) else None
+
+
+def _strings(texts: DataFrame, kinds: DataFrame, length: int, anchor: int) -> DataFrame:
     """The strings of runs to compare, each with a route that equal windows share.
 
     A crowded anchor has too many different runs for one bucket. Its runs are
@@ -129,16 +140,19 @@ def _strings(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
                     first, single = r["first"], r["single"]
                     string = data[first : first + r["count"] + length - 1]
                     if not r["crowded"]:
-                        out.append((i, h, r["anchor"], first, single, string))
+                        out.append((i, h, r["anchor"], first, single, string, *_sides(string, r["place"], anchor, length)))
                         continue
                     places = np.arange(len(string))
-                    for routes, _, lows, counts in runs(string, places, places + 1, length, length - BLOCK + 1):
-                        for route, low, count in zip(routes.tolist(), lows.tolist(), counts.tolist()):
-                            out.append((i, h, route, first + low, single, string[low : low + count + length - 1]))
-            yield pd.DataFrame(out, columns=["key_id", "key_hash", "route", "first", "single", "string"])
-
-    lists = kinds.groupBy("key_id", "key_hash").agg(F.collect_list(F.struct("anchor", "first", "count", "single", "crowded")).alias("runs"))
-    schema = "key_id long, key_hash long, route long, first int, single boolean, string binary"
+                    finer = max(1, length - BLOCK + 1)
+                    for routes, _, *parts in runs(string, places, places + 1, length, finer):
+                        for route, low, count, place in zip(routes.tolist(), *(p.tolist() for p in parts)):
+                            part = string[low : low + count + length - 1]
+                            out.append((i, h, route, first + low, single, part, *_sides(part, place, finer, length)))
+            found = pd.DataFrame(out, columns=["key_id", "key_hash", "route", "first", "single", "string", "left", "right"])
+            yield found.astype({"left": "Int64", "right": "Int64"})
+
+    lists = kinds.groupBy("key_id", "key_hash").agg(F.collect_list(F.struct("anchor", "first", "count", "place", "single", "crowded")).alias("runs"))
+    schema = "key_id long, key_hash long, route long, first int, single boolean, string binary, left long, right long"
     return texts.join(lists, ["key_id", "key_hash"]).select("key_id", "key_hash", "text", "runs").mapInPandas(rows, schema)
 
 
@@ -146,7 +160,8 @@ def _matches(strings: DataFrame, length: int) -> DataFrame:
     """Repeated windows among strings that share a route, as runs of windows."""
 
     def bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows[rows["route"].duplicated(keep=False)].reset_index(drop=True)
+        alike = [rows[side].notna() & rows.duplicated(["route", side], keep=False) for side in ("left", "right")]
+        rows = rows[alike[0] | alike[1]].reset_index(drop=True)
         if not len(rows):
             return pd.DataFrame({c: [] for c in ("key_id", "key_hash", "first", "count")})
         string, start = repeated_windows(rows["string"].tolist(), length)
@@ -179,13 +194,13 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     shared = save(found.join(anchors, "anchor"), "shared-byte-runs")
     kinds = save(
         shared.groupBy("anchor", "print").agg(
-            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("branches", "crowded", "key_id", "key_hash", "first", "count"))
+            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("branches", "crowded", "key_id", "key_hash", "first", "count", "place"))
         ),
         "byte-run-kinds",
     )
     repeated = kinds.where("copies > 1").select("anchor", "print")
     whole = shared.join(repeated, ["anchor", "print"]).select("key_id", "key_hash", "first", "count")
-    strings = save(_strings(texts, kinds.where("branches").withColumn("single", F.col("copies") == 1), length), "strings")
+    strings = save(_strings(texts, kinds.where("branches").withColumn("single", F.col("copies") == 1), length, anchor), "strings")
     return whole.unionByName(_matches(strings, length))
 
 

@@ -65,7 +65,8 @@ def byte_bounds(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
 
 
 def runs(data: bytes, starts: np.ndarray, ends: np.ndarray, length: int, anchor: int) -> Iterator[tuple]:
-    """Yield arrays (anchor hash, run fingerprint, first window, number of windows).
+    """Yield arrays (anchor hash, run fingerprint, first window, number of
+    windows, units between the first window's start and the anchor).
 
     ``anchor`` is the number of units of the anchor string. A long text is
     handled in overlapping stretches, so memory stays bounded by CHUNK units.
@@ -87,7 +88,7 @@ def runs(data: bytes, starts: np.ndarray, ends: np.ndarray, length: int, anchor:
         last = np.concatenate((first[1:], [len(place)])) - 1
         digest = xxhash.xxh3_64_intdigest
         prints = [digest(data[a:b]) for a, b in zip(s[first].tolist(), e[last + length - 1].tolist())]
-        yield hashes[place[first]].view(np.int64), np.array(prints, np.uint64).view(np.int64), first + low, last - first + 1
+        yield hashes[place[first]].view(np.int64), np.array(prints, np.uint64).view(np.int64), first + low, last - first + 1, place[first] - first
 
 
 def covered(n: int, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
@@ -98,7 +99,7 @@ def covered(n: int, first: np.ndarray, count: np.ndarray, length: int) -> np.nda
     return np.cumsum(steps[:-1]) > 0
 
 
-RUNS_SCHEMA = "key_id long, key_hash long, anchor long, print long, first int, count int"
+RUNS_SCHEMA = "key_id long, key_hash long, anchor long, print long, first int, count int, place int"
 
 
 def run_table(texts: DataFrame, bounds: Callable, length: int, anchor: int) -> DataFrame:
@@ -118,7 +119,7 @@ def run_table(texts: DataFrame, bounds: Callable, length: int, anchor: int) -> D
     return texts.select("key_id", "key_hash", "text").mapInPandas(rows, RUNS_SCHEMA)
 
 
-RUN_COLUMNS = ["key_id", "key_hash", "anchor", "print", "first", "count"]
+RUN_COLUMNS = ["key_id", "key_hash", "anchor", "print", "first", "count", "place"]
 
 
 def _pieces(batch: pd.DataFrame, size: int = 4 << 20) -> Iterator[list]:
