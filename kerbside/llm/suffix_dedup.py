@@ -156,7 +156,7 @@ def _strings(texts: DataFrame, kinds: DataFrame, length: int, anchor: int) -> Da
     return texts.join(lists, ["key_id", "key_hash"]).select("key_id", "key_hash", "text", "runs").mapInPandas(rows, schema)
 
 
-def _matches(strings: DataFrame, length: int) -> DataFrame:
+def _matches(strings: DataFrame, length: int, buckets: int) -> DataFrame:
     """Repeated windows among strings that share a route, as runs of windows."""
 
     def bucket(rows: pd.DataFrame) -> pd.DataFrame:
@@ -173,7 +173,6 @@ def _matches(strings: DataFrame, length: int) -> DataFrame:
         found = pd.DataFrame({"key_id": owner["key_id"], "key_hash": owner["key_hash"], "first": owner["first"] + start[first], "count": count})
         return found[owner["single"].to_numpy(bool)]
 
-    buckets = max(1, strings.count() // BUCKET_STRINGS)
     return (
         strings.withColumn("bucket", F.pmod(F.xxhash64("route"), F.lit(buckets)))
         .groupBy("bucket")
@@ -200,8 +199,9 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     )
     repeated = kinds.where("copies > 1").select("anchor", "print")
     whole = shared.join(repeated, ["anchor", "print"]).select("key_id", "key_hash", "first", "count")
-    strings = save(_strings(texts, kinds.where("branches").withColumn("single", F.col("copies") == 1), length, anchor), "strings")
-    return whole.unionByName(_matches(strings, length))
+    branching = kinds.where("branches").withColumn("single", F.col("copies") == 1)
+    buckets = max(1, branching.count() // BUCKET_STRINGS)
+    return whole.unionByName(_matches(_strings(texts, branching, length, anchor), length, buckets))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
