@@ -2,8 +2,8 @@
 
 Statistics (means, deviations, quartiles, vocabularies) are computed by one
 aggregate each and are small: a number per column or one entry per category.
-Vocabularies are size-checked before they are embedded in an expression, so
-encoding stays a code-generated projection without joins.
+The encoders join to a table of the vocabulary, which may have any size; models
+whose weights lie on the driver read theirs with a checked size instead.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.config import SPLIT_SEED
+from kerbside.functions.ranking import with_positions
+from kerbside.functions.sizing import broadcast_if_small
+from kerbside.session import checkpoint
 
-# Largest vocabulary embedded in an encoding expression.
+# Largest vocabulary of a model whose weights lie on the driver.
 MAX_VOCABULARY = 100_000
 
 
@@ -67,37 +70,32 @@ def vocabularies(train: DataFrame, columns: Sequence[str], max_size: int = MAX_V
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 
 
-def value_of(column_name: Column, columns: Sequence[str]) -> Column:
-    """The value of the column named by ``column_name`` (as text)."""
-    expr = None
-    for c in columns:
-        v = F.col(c).cast("string")
-        expr = F.when(column_name == F.lit(c), v) if expr is None else expr.when(column_name == F.lit(c), v)
-    return expr
+def vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, category, slot): the distinct non-null training values of
+    each column with their place in code-point order, whatever their number."""
+    values = column_values(train, columns).filter(F.col("value").isNotNull()).select("column_name", F.col("value").alias("category")).distinct()
+    placed = with_positions(values, ["column_name"], ["category"], F.substring("category", 1, 2))
+    return checkpoint(placed.select("column_name", "category", (F.col("position") - 1).cast("int").alias("slot")))
 
 
-def vocabulary_literal(vocab: dict[str, list[str]]) -> Column:
-    """A constant array of (column_name, category, slot) structs."""
-    return F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("category"), F.lit(slot).alias("slot"))
-            for c, values in vocab.items()
-            for slot, v in enumerate(values)
-        ]
-    )
+def column_values(df: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """The keys, column_name and value (as text) of each row and column."""
+    return df.select(*keys, F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
 
 
-def one_hot_long(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
+def one_hot_long(df: DataFrame, columns: Sequence[str], vocab: DataFrame) -> DataFrame:
     """One row per (row, column, vocabulary value) with a 0/1 indicator and
-    the value's slot in code-point order. Each row is exploded against the
-    constant vocabulary; the indicator is one short comparison, so the
-    generated code stays small whatever the vocabulary size. No join."""
-    if not any(vocab.values()):
-        return df.sparkSession.createDataFrame([], "row_id bigint, column_name string, category string, slot int, indicator int")
-    cols = list(vocab)
-    exploded = df.select("row_id", *cols, F.inline(vocabulary_literal(vocab)))
-    ind = F.coalesce((value_of(F.col("column_name"), cols) == F.col("category")).cast("int"), F.lit(0))
-    return exploded.select("row_id", "column_name", "category", F.col("slot").cast("int"), ind.alias("indicator"))
+    the value's slot in code-point order."""
+    pairs = column_values(df, columns, "row_id").join(broadcast_if_small(vocab), "column_name")
+    indicator = F.coalesce((F.col("value") == F.col("category")).cast("int"), F.lit(0))
+    return pairs.select("row_id", "column_name", "category", "slot", indicator.alias("indicator"))
+
+
+def ordinal_long(df: DataFrame, columns: Sequence[str], vocab: DataFrame) -> DataFrame:
+    """One row per (row, column) with the value's slot; -1 when unseen or null."""
+    slots = broadcast_if_small(vocab.withColumnRenamed("category", "value"))
+    found = column_values(df, columns, "row_id").join(slots, ["column_name", "value"], "left")
+    return found.select("row_id", "column_name", F.coalesce("slot", F.lit(-1)).alias("code"))
 
 
 def ordinal_code(col: str, values: Sequence[str]) -> Column:

@@ -17,6 +17,7 @@ from kerbside.plans.cleaning import (
     clean_listings_complete_cases,
     split_listings_train_test,
 )
+from kerbside.session import checkpoint
 
 CHAIN_TARGETS = ("fuel_consumption_l_100km", "power_ps", "electric_range")
 
@@ -244,8 +245,7 @@ ROBUST_SCALE_SQL = q.with_clean(
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One indicator per training category of each categorical column."""
     split = _split(spark, data_dir)
-    vocab = E.vocabularies(_train(split), CATEGORICAL_FEATURES)
-    return E.one_hot_long(split, vocab)
+    return E.one_hot_long(split, CATEGORICAL_FEATURES, E.vocabulary(_train(split), CATEGORICAL_FEATURES))
 
 
 def _vocab_sql() -> str:
@@ -268,9 +268,7 @@ ONE_HOT_ENCODE_SQL = q.with_clean(
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based index in sorted training order per categorical column."""
     split = _split(spark, data_dir)
-    vocab = E.vocabularies(_train(split), CATEGORICAL_FEATURES)
-    structs = [F.struct(F.lit(c).alias("column_name"), E.ordinal_code(c, vocab[c]).alias("code")) for c in CATEGORICAL_FEATURES]
-    return split.select("row_id", F.inline(F.array(*structs)))
+    return E.ordinal_long(split, CATEGORICAL_FEATURES, E.vocabulary(_train(split), CATEGORICAL_FEATURES))
 
 
 ORDINAL_ENCODE_SQL = q.with_clean(
@@ -375,43 +373,45 @@ def category_embedding(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
 # ---- assembled features and principal components ----------------------------------
 
 
-def assembled_features(split: DataFrame) -> tuple[DataFrame, dict]:
-    """Wide feature table: imputed, standardised numeric columns and imputed
-    categorical columns, with the fitted vocabulary and names."""
-    train = _train(split)
-    values = I.simple_impute_values(train, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+def filled_and_scaled(split: DataFrame) -> tuple[DataFrame, dict]:
+    """Rows with imputed features and scaled numeric ones, with the values used."""
+    values = I.simple_impute_values(_train(split), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     filled = I.simple_impute(split, values, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    ftrain = _train(filled)
-    stats = E.standard_stats(ftrain, NUMERIC_FEATURES)
-    scaled = E.standard_scale(filled, stats)
-    vocab = E.vocabularies(ftrain, CATEGORICAL_FEATURES)
+    stats = E.standard_stats(_train(filled), NUMERIC_FEATURES)
+    return E.standard_scale(filled, stats), {"impute": values, "scale": stats}
+
+
+def assembled_features(split: DataFrame) -> tuple[DataFrame, dict]:
+    """``filled_and_scaled`` rows for models whose weights lie on the driver,
+    with the fitted vocabulary and the feature names as well."""
+    scaled, fit = filled_and_scaled(split)
+    vocab = E.vocabularies(_train(scaled), CATEGORICAL_FEATURES)
     names = [f"num__{c}" for c in NUMERIC_FEATURES] + [f"cat__{c}_{v}" for c in CATEGORICAL_FEATURES for v in vocab[c]]
-    return scaled, {"impute": values, "scale": stats, "vocab": vocab, "names": names}
+    return scaled, {**fit, "vocab": vocab, "names": names}
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long feature table: one row per (listing, feature) with slot and value.
-    Rows are exploded against the constant feature list; a categorical value
-    is one comparison with the row's own category."""
-    scaled, fit = assembled_features(_split(spark, data_dir))
-    specs = [F.struct(F.lit(f"num__{c}").alias("feature"), F.lit(i).alias("slot"), F.lit(c).alias("source"), F.lit(None).cast("string").alias("category")) for i, c in enumerate(NUMERIC_FEATURES)]
-    slot = len(NUMERIC_FEATURES)
+    Numeric features come first, then the categories of each column in turn."""
+    scaled = checkpoint(filled_and_scaled(_split(spark, data_dir))[0])
+    vocab = E.vocabulary(_train(scaled), CATEGORICAL_FEATURES)
+    sizes = {r["column_name"]: r["count"] for r in vocab.groupBy("column_name").count().collect()}
+    first, before = F.lit(None).cast("int"), len(NUMERIC_FEATURES)
     for c in CATEGORICAL_FEATURES:
-        for v in fit["vocab"][c]:
-            specs.append(F.struct(F.lit(f"cat__{c}_{v}").alias("feature"), F.lit(slot).alias("slot"), F.lit(c).alias("source"), F.lit(v).alias("category")))
-            slot += 1
-    exploded = scaled.select("row_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, F.inline(F.array(*specs)))
-    num_value = None
-    for c in NUMERIC_FEATURES:
-        num_value = F.when(F.col("source") == c, F.col(c)) if num_value is None else num_value.when(F.col("source") == c, F.col(c))
-    cat_value = F.coalesce((E.value_of(F.col("source"), CATEGORICAL_FEATURES) == F.col("category")).cast("double"), F.lit(0.0))
-    value = F.when(F.col("category").isNull(), num_value).otherwise(cat_value)
-    return exploded.select("row_id", "feature", F.col("slot").cast("int"), value.alias("value"))
+        first = F.when(F.col("column_name") == c, F.lit(before)).otherwise(first)
+        before += sizes.get(c, 0)
+    numbers = [F.struct(F.lit(f"num__{c}").alias("feature"), F.lit(i).alias("slot"), F.col(c).alias("value")) for i, c in enumerate(NUMERIC_FEATURES)]
+    categories = E.one_hot_long(scaled, CATEGORICAL_FEATURES, vocab).select(
+        "row_id",
+        F.concat(F.lit("cat__"), "column_name", F.lit("_"), "category").alias("feature"),
+        (F.col("slot") + first).alias("slot"),
+        F.col("indicator").cast("double").alias("value"),
+    )
+    return scaled.select("row_id", F.inline(F.array(*numbers))).unionByName(categories)
 
 
 def _pca_fit(spark: SparkSession, data_dir: str):
-    scaled, _ = assembled_features(_split(spark, data_dir))
-    scaled = scaled.persist()
+    scaled = checkpoint(filled_and_scaled(_split(spark, data_dir))[0])
     mean, cov = E.covariance_matrix(_train(scaled), NUMERIC_FEATURES)
     vals, vecs = E.principal_components(cov)
     return scaled, mean, vals, vecs

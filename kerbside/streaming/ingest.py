@@ -1,13 +1,12 @@
 """Streaming ingestion of raw listings into the clean table.
 
-Files landing in the source folder are read as a stream. Every micro-batch
-is validated; failing rows go, unchanged, to a quarantine table. Valid rows
-are upserted into a table partitioned by a hash bucket of the 14-column
-business key: the buckets a batch touches are read, merged with the batch
-keeping the lowest row_id per key, and rewritten. A key's surviving row is
-therefore the same whatever the arrival order or batch sizes, and replaying
-a batch after a restart rewrites the same result (the sink is idempotent),
-while the stream checkpoint records which files were processed.
+Files landing in the source folder are read as a stream. Every micro-batch is
+validated; failing rows go, unchanged, to a quarantine table, and valid rows to
+a folder of their own in the table, one row for each 14-column business key. A
+batch never reads or changes what others wrote, so a failed read or a crash
+costs at most its own folder, which the replay after a restart writes again.
+Reading the table keeps the lowest row_id of each key: the surviving row is the
+same whatever the arrival order or batch sizes.
 """
 
 from __future__ import annotations
@@ -25,9 +24,6 @@ from kerbside.plans.cleaning import clean_projection
 from kerbside.session import checkpoint
 from kerbside.sources.tables import LISTINGS_SCHEMA
 
-KEY_BUCKETS = 64
-
-
 @dataclass
 class ListingIngest:
     """Paths and settings of one ingestion stream."""
@@ -36,29 +32,15 @@ class ListingIngest:
     table: str
     quarantine: str
     checkpoint_location: str
-    buckets: int = KEY_BUCKETS
     max_files_per_trigger: int | None = None
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        key = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000null")) for c in BUSINESS_COLUMNS], *[F.col(c).isNull() for c in BUSINESS_COLUMNS])
-        return df.withColumn("bucket", F.pmod(key, F.lit(self.buckets)).cast("int"))
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ok = year_ok() & fuel_ok()
         rows = checkpoint(batch)
         rows.filter(~ok).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
-        valid = self._bucket(dedupe(rows.filter(ok).drop("scraped_at"), BUSINESS_COLUMNS))
-        touched = [r["bucket"] for r in valid.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if os.path.exists(os.path.join(self.table, "_SUCCESS")) or _has_parquet(spark, self.table):
-            existing = spark.read.parquet(self.table).filter(F.col("bucket").isin(touched)).select(*valid.columns)
-            merged = dedupe(existing.unionByName(valid), list(BUSINESS_COLUMNS) + ["bucket"])
-        else:
-            merged = valid
-        writer = checkpoint(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("bucket").parquet(self.table)
+        valid = dedupe(rows.filter(ok).drop("scraped_at"), BUSINESS_COLUMNS)
+        valid.write.mode("overwrite").parquet(os.path.join(self.table, f"batch_id={batch_id}"))
 
     def start(self, spark: SparkSession, available_now: bool = True):
         reader = spark.readStream.schema(LISTINGS_SCHEMA)
@@ -71,12 +53,5 @@ class ListingIngest:
 
     def clean_table(self, spark: SparkSession) -> DataFrame:
         """The clean listings: the typed columns of every surviving row."""
-        return clean_projection(spark.read.parquet(self.table))
-
-
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
+        batches = spark.read.option("basePath", self.table).parquet(self.table).drop("batch_id")
+        return clean_projection(dedupe(batches, BUSINESS_COLUMNS))

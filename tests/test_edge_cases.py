@@ -213,14 +213,16 @@ def test_split_is_partition_independent(spark):
 
 def test_one_hot_and_ordinal(spark):
     train = spark.createDataFrame([("b",), ("a",)], "c string")
-    vocab = E.vocabularies(train, ["c"])
-    assert vocab == {"c": ["a", "b"]}
+    assert E.vocabularies(train, ["c"]) == {"c": ["a", "b"]}
+    vocab = E.vocabulary(train, ["c"])
+    assert sorted(map(tuple, vocab.collect())) == [("c", "a", 0), ("c", "b", 1)]
     q = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "row_id long, c string")
-    onehot = {(r["row_id"], r["category"]): r["indicator"] for r in E.one_hot_long(q, vocab).collect()}
+    onehot = {(r["row_id"], r["category"]): r["indicator"] for r in E.one_hot_long(q, ["c"], vocab).collect()}
     assert [onehot[(i, "a")] for i in (1, 2, 3, 4)] == [1, 0, 0, 0]
     assert [onehot[(i, "b")] for i in (1, 2, 3, 4)] == [0, 1, 0, 0]
-    codes = [r[0] for r in q.orderBy("row_id").select(E.ordinal_code("c", vocab["c"])).collect()]
+    codes = [r["code"] for r in E.ordinal_long(q, ["c"], vocab).orderBy("row_id").collect()]
     assert codes == [0, 1, -1, -1]
+    assert [r[0] for r in q.orderBy("row_id").select(E.ordinal_code("c", ["a", "b"])).collect()] == codes
 
 
 def test_category_embedding_single_row(spark):
@@ -266,6 +268,10 @@ def test_strict_segment_enrichment_names_missing_keys(spark):
     assert enrich_segments(df, seg).filter(F.col("segment").isNull()).count() == 1
     with pytest.raises(MissingSegmentError, match="B Two"):
         enrich_segments(df, seg, strict=True)
+    many = spark.range(50).select(F.col("id").alias("row_id"), F.lit("c").alias("brand"), F.concat(F.lit("C "), "id").alias("model"))
+    with pytest.raises(MissingSegmentError, match="50 models") as error:
+        enrich_segments(many, seg, strict=True)
+    assert {r["model"] for r in error.value.keys.collect()} == {f"C {i}" for i in range(50)}
 
 
 def test_global_fence(spark):

@@ -1,6 +1,7 @@
 """Properties of the jobs without reference SQL: labelling, imputation,
 recipes with outlier removal, reports and tuning tables."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kerbside.plans import cleaning, feature_jobs, labelling_jobs, model_jobs, neighbour_jobs
@@ -55,3 +56,20 @@ def test_local_ridge_grid_search_reports(spark, small_dir):
 def test_feature_elimination_scores_every_size(spark, small_dir):
     out = model_jobs.recursive_feature_elimination(spark, small_dir).toPandas()
     assert out.n_features.max() == len(out) and out.best.sum() == 1
+
+
+def test_assembled_features_name_every_slot(spark, small_dir):
+    scaled, fit = feature_jobs.assembled_features(feature_jobs._split(spark, small_dir))
+    found = feature_jobs.assemble_features(spark, small_dir).toPandas()
+    rows = scaled.toPandas().set_index("row_id")
+    slots = found.drop_duplicates("slot").sort_values("slot")
+    assert slots["feature"].tolist() == fit["names"] and slots["slot"].tolist() == list(range(len(slots)))
+    assert len(found) == len(rows) * len(slots) and not found.duplicated(["row_id", "slot"]).any()
+    numeric = found[found["slot"] < len(feature_jobs.NUMERIC_FEATURES)]
+    for name, part in numeric.groupby("feature"):
+        want = rows.loc[part["row_id"], name.removeprefix("num__")].to_numpy(float)
+        assert np.allclose(part["value"].to_numpy(float), want, equal_nan=True)
+    ones = found[(found["slot"] >= len(feature_jobs.NUMERIC_FEATURES)) & (found["value"] == 1)]
+    known = sum(rows[c].isin(fit["vocab"][c]).sum() for c in feature_jobs.CATEGORICAL_FEATURES)
+    assert len(ones) == known
+    assert all(rows.at[r, c] == v for r, c, v in ((r, c, f.removeprefix(f"cat__{c}_")) for r, f in zip(ones["row_id"], ones["feature"]) for c in feature_jobs.CATEGORICAL_FEATURES if f.startswith(f"cat__{c}_")))

@@ -84,3 +84,18 @@ def test_valuation_metrics_survive_restart_and_copies(spark, small_dir):
     want = run_sql(STREAM_VALUATION_METRICS_SQL, small_dir)
     got, want = _sorted(got[want.columns]), _sorted(want)
     pd.testing.assert_frame_equal(got, want, check_dtype=False, rtol=1e-9)
+
+
+def test_a_batch_writes_only_its_own_rows(spark, small_dir, tmp_path):
+    raw = read_listings(spark, small_dir)
+    job = ListingIngest("", *(str(tmp_path / name) for name in ("clean", "quarantine", "checkpoint")))
+    first, second = (raw.filter(raw.row_id % 2 == k) for k in (0, 1))
+    job.process_batch(first, 0)
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "clean" / "batch_id=0").iterdir()}
+    job.process_batch(second, 1)
+    assert before == {p: p.stat().st_mtime_ns for p in (tmp_path / "clean" / "batch_id=0").iterdir()}
+    once = _sorted(job.clean_table(spark).toPandas())
+    job.process_batch(second, 1)  # a replay, as after a crash before the stream noted the batch
+    pd.testing.assert_frame_equal(_sorted(job.clean_table(spark).toPandas()), once)
+    want = run_sql(STREAM_INGEST_LISTINGS_SQL, small_dir)
+    pd.testing.assert_frame_equal(once[want.columns].sort_values("row_id", ignore_index=True), want.sort_values("row_id", ignore_index=True), check_dtype=False)
