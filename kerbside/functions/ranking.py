@@ -74,3 +74,32 @@ def with_positions(
     return joined.withColumn(position_col, (F.col("__before") + F.col("__local")).cast("long")).drop(
         "__chunk", "__before", "__local"
     )
+
+
+def exact_percentiles(df: DataFrame, group: str, value: str, shares: dict[str, float], chunk: Column, weight: str | None = None) -> DataFrame:
+    """One row per group with an exact, interpolated percentile of the non-null
+    values for each name and share; no task holds all values of a group.
+
+    Equal values are counted first, so a value that most rows have costs no
+    more than a rare one. ``chunk`` must be non-decreasing in ``value``.
+    ``weight`` names a column of counts, for rows that stand for several.
+    """
+    copies = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(copies.alias("__n")).withColumn("__chunk", chunk)
+    chunks = counts.groupBy(group, "__chunk").agg(F.sum("__n").alias("__rows"))
+    earlier = Window.partitionBy(group).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        group,
+        "__chunk",
+        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__rows").over(Window.partitionBy(group)).alias("__size"),
+    )
+    local = Window.partitionBy(group, "__chunk").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = _null_safe_join(counts.withColumn("__local", F.sum("__n").over(local)), offsets, [group, "__chunk"])
+    last = F.col("__before") + F.col("__local")  # place of a value's last copy in the group
+    found = []
+    for name, share in shares.items():
+        at = F.lit(share) * (F.col("__size") - 1) + 1
+        low, high = (F.max(F.when((last - F.col("__n") < place) & (place <= last), F.col(value))) for place in (F.floor(at), F.ceil(at)))
+        found.append((low + F.max(at - F.floor(at)) * (high - low)).alias(name))
+    return placed.groupBy(group).agg(*found)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import to_number
+from kerbside.functions.ranking import exact_percentiles
 
 
 def distinct_valuations(valuations: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def band_metrics(scored: DataFrame) -> DataFrame:
 def residual_tails(scored: DataFrame, k: float = 3.0) -> DataFrame:
     """Per run: residual percentiles, the share outside the open k*IQR fences
     and the share outside the closed 5th to 95th percentile interval."""
-    qs = scored.groupBy("run_name").agg(
-        F.count(F.lit(1)).cast("long").alias("n"), F.percentile("residual", [0.05, 0.25, 0.75, 0.95]).alias("__q")
-    ).select("run_name", "n", *[F.get("__q", i).alias(n) for i, n in enumerate(("q05", "q25", "q75", "q95"))])
+    shares = {"q05": 0.05, "q25": 0.25, "q75": 0.75, "q95": 0.95}
+    qs = exact_percentiles(scored, "run_name", "residual", shares, F.floor("residual"))
+    qs = scored.groupBy("run_name").agg(F.count(F.lit(1)).cast("long").alias("n")).join(qs, "run_name", "left")
     joined = scored.select("run_name", "residual").join(qs, "run_name")
     r = F.col("residual")
     iqr = F.col("q75") - F.col("q25")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from kerbside.config import LABEL
 from kerbside.functions import sqltext as q
 from kerbside.functions.metrics import regression_aggs
-from kerbside.functions.ranking import row_id_chunk
+from kerbside.functions.ranking import exact_percentiles, row_id_chunk
 from kerbside.operators.split import assign_folds
 from kerbside.plans.cleaning import clean_listings_all_fuels, split_listings_train_test
 from kerbside.plans.profiling import folds_sql
+from kerbside.session import checkpoint
 from kerbside.sources.tables import read_listings
 
 
@@ -156,12 +157,15 @@ def late_capture_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lateness = F.when(late, (prev - F.col("__t")) / 1e6).otherwise(F.lit(0.0))
     day = F.date_from_unix_date(F.floor(F.col("__t") / F.lit(86_400_000_000)).cast("int"))
     per_row = j.select(day.alias("day"), late.alias("__late"), lateness.alias("__lateness"))
-    return per_row.groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.count_if("__late").cast("long").alias("n_late"),
+    counts = checkpoint(per_row.groupBy("day", "__late", "__lateness").agg(F.count(F.lit(1)).alias("__rows")))
+    tails = exact_percentiles(counts, "day", "__lateness", {"p99_lateness_s": 0.99}, F.floor("__lateness"), "__rows")
+    days = counts.groupBy(F.col("day").alias("__day")).agg(
+        F.sum("__rows").cast("long").alias("n_rows"),
+        F.sum(F.when(F.col("__late"), F.col("__rows")).otherwise(0)).cast("long").alias("n_late"),
         F.max("__lateness").cast("double").alias("max_lateness_s"),
-        F.percentile("__lateness", 0.99).alias("p99_lateness_s"),
     )
+    joined = days.join(tails, F.col("__day").eqNullSafe(F.col("day")))
+    return joined.select("day", "n_rows", "n_late", "max_lateness_s", "p99_lateness_s")
 
 
 LATE_CAPTURE_REPORT_SQL = """

@@ -3,10 +3,12 @@ encoding and metric operators."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import listings
+from kerbside.functions.ranking import exact_percentiles
 from kerbside.functions.columns import clean_text, first_token_number, german_number, registration_month, title_case
 from kerbside.operators import dedupe as D
 from kerbside.operators import encode as E
@@ -278,3 +280,13 @@ def test_global_fence(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10, 30]] + [(None,)], "c double")
     kept = sorted(r[0] for r in R.global_fence(df, "c", 0.25, 0.75, 1.5, upper=22.0).collect())
     assert kept == [1.0, 2.0, 3.0, 10.0]
+
+
+def test_exact_percentiles_of_tied_and_spread_values(spark):
+    rng = np.random.default_rng(5)
+    groups = {"a": [0.0] * 70 + rng.normal(0, 9, 31).tolist(), "b": [4.5], None: [-1.0, 2.0, 2.0, 10.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in [*vs, None]], "g string, v double")
+    got = {r["g"]: r for r in exact_percentiles(df, "g", "v", {"low": 0.05, "mid": 0.5, "high": 0.99}, F.floor("v")).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert np.allclose([got[g]["low"], got[g]["mid"], got[g]["high"]], np.quantile(vs, [0.05, 0.5, 0.99]))
