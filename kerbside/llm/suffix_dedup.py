@@ -7,6 +7,10 @@ Burrows-Wheeler transform of the bucket's strings shows which windows agree.
 The transform is built column by column: each round puts one more symbol of
 every string, from its right end, at its place among those before, in files
 that are read and written from front to back.
+
+An anchor with very many runs, such as that of a passage many documents quote,
+would overfill a bucket. Fingerprints of its runs' windows are counted instead,
+block by block and, where blocks differ, one by one.
 """
 
 from __future__ import annotations
@@ -18,18 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 from xxhash import xxh3_64_intdigest as digest
 
 from kerbside.llm.common import keyed_texts, read_documents, save
-from kerbside.llm.windows import byte_bounds, covered, run_table, runs, with_spans
+from kerbside.llm.windows import byte_bounds, covered, run_table, with_spans
 
 LENGTH = 200
 ANCHOR = 100
 BUCKET_STRINGS = 1500
+BUCKET_WINDOWS = 100_000
 CROWDED = 1500
-BLOCK = 16
+BLOCK = 8
+PRINT = 16
 END = 0xFF  # no byte of UTF-8 text
 
 
@@ -124,13 +131,34 @@ def _sides(string: bytes, place: int, anchor: int, length: int) -> tuple[int | N
     return left, digest(string[end : end + side]) >> 1 if end + side <= len(string) else None
 
 
+def _blocks(string: bytes, count: int, place: int, length: int, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """(first window, number of windows, fingerprints) of the blocks of a run.
+
+    Blocks are ``size`` windows long and aligned to the anchor, so equal windows
+    lie in blocks that match. The fingerprints, PRINT bytes each, are those of
+    the block's bytes, of the bytes that all windows of a full block share, and
+    of each window."""
+    k = 0
+    while k < count:
+        last = place - (place - k) // size * size  # the last window of a full block
+        n = min(last + 1, count) - k
+        parts = [string[k : k + n + length - 1], string[last : last + length - size + 1], *(string[j : j + length] for j in range(k, k + n))]
+        yield k, n, b"".join(map(xxh3_128_digest, parts))
+        k += n
+
+
 def _strings(texts: DataFrame, kinds: DataFrame, length: int, anchor: int) -> DataFrame:
-    """The strings of runs to compare, each with a route that equal windows share.
+    """The strings of runs to compare, each with its anchor as the route that
+    equal windows share.
 
-    A crowded anchor has too many different runs for one bucket. Its runs are
-    cut again by anchors only a few bytes shorter than a window.
+    A crowded anchor has too many runs for one bucket. Its runs become blocks
+    of windows, with fingerprints instead of a string (see ``_blocks``).
     """
 
+    def frame(out: list[tuple]) -> pd.DataFrame:
+        found = pd.DataFrame(out, columns=["key_id", "key_hash", "route", "first", "count", "single", "string", "left", "right", "prints"])
+        return found.astype({"left": "Int64", "right": "Int64"})
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -140,26 +168,31 @@ def _strings(texts: DataFrame, kinds: DataFrame, length: int, anchor: int) -> Da
                     first, single = r["first"], r["single"]
                     string = data[first : first + r["count"] + length - 1]
                     if not r["crowded"]:
-                        out.append((i, h, r["anchor"], first, single, string, *_sides(string, r["place"], anchor, length)))
+                        out.append((i, h, r["anchor"], first, r["count"], single, string, *_sides(string, r["place"], anchor, length), None))
                         continue
-                    places = np.arange(len(string))
-                    finer = max(1, length - BLOCK + 1)
-                    for routes, _, *parts in runs(string, places, places + 1, length, finer):
-                        for route, low, count, place in zip(routes.tolist(), *(p.tolist() for p in parts)):
-                            part = string[low : low + count + length - 1]
-                            out.append((i, h, route, first + low, single, part, *_sides(part, place, finer, length)))
-            found = pd.DataFrame(out, columns=["key_id", "key_hash", "route", "first", "single", "string", "left", "right"])
-            yield found.astype({"left": "Int64", "right": "Int64"})
+                    for k, n, prints in _blocks(string, r["count"], r["place"], length, min(BLOCK, length)):
+                        out.append((i, h, h ^ (first + k), first + k, n, single, None, None, None, prints))
+                    if len(out) >= BUCKET_WINDOWS:
+                        yield frame(out)
+                        out = []
+            yield frame(out)
 
     lists = kinds.groupBy("key_id", "key_hash").agg(F.collect_list(F.struct("anchor", "first", "count", "place", "single", "crowded")).alias("runs"))
-    schema = "key_id long, key_hash long, route long, first int, single boolean, string binary, left long, right long"
+    schema = "key_id long, key_hash long, route long, first int, count int, single boolean, string binary, left long, right long, prints binary"
     return texts.join(lists, ["key_id", "key_hash"]).select("key_id", "key_hash", "text", "runs").mapInPandas(rows, schema)
 
 
 def _matches(strings: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Repeated windows among strings that share a route, as runs of windows."""
+    """Repeated windows among strings that share a route, as runs of windows.
+
+    Blocks of crowded anchors pass through undecided, with their fingerprints."""
+    names = ["key_id", "key_hash", "first", "count", "prints"]
 
     def bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        undecided = rows["prints"].notna()
+        return pd.concat([rows.loc[undecided, names], compared(rows[~undecided]).reindex(columns=names)])
+
+    def compared(rows: pd.DataFrame) -> pd.DataFrame:
         alike = [rows[side].notna() & rows.duplicated(["route", side], keep=False) for side in ("left", "right")]
         rows = rows[alike[0] | alike[1]].reset_index(drop=True)
         if not len(rows):
@@ -176,10 +209,30 @@ def _matches(strings: DataFrame, length: int, buckets: int) -> DataFrame:
     return (
         strings.withColumn("bucket", F.pmod(F.xxhash64("route"), F.lit(buckets)))
         .groupBy("bucket")
-        .applyInPandas(bucket, "key_id long, key_hash long, first int, count int")
+        .applyInPandas(bucket, "key_id long, key_hash long, first int, count int, prints binary")
     )
 
 
+def _repeated_blocks(blocks: DataFrame) -> DataFrame:
+    """Repeated windows among blocks of crowded anchors, as runs of windows.
+
+    Equal blocks are repeats as they stand. One of each kind is compared window
+    by window with the others that have the same bytes in common."""
+
+    def print_at(place: int | Column) -> Column:
+        return F.substring("prints", place * PRINT + 1, PRINT)
+
+    def repeated(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(rows.groupBy(name).agg(F.count("*").alias("n")).where("n > 1"), name)
+
+    names = ["key_id", "key_hash", "first", "count"]
+    blocks = blocks.withColumn("block", print_at(0))
+    kinds = save(blocks.groupBy("block").agg(*(F.first(c).alias(c) for c in (*names, "prints"))), "byte-block-kinds")
+    near = repeated(kinds.withColumn("core", print_at(1)), "core").withColumn("k", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    single = near.select("key_id", "key_hash", (F.col("first") + F.col("k")).alias("first"), F.lit(1).alias("count"), print_at(F.col("k") + 2).alias("window"))
+    return repeated(blocks, "block").select(names).unionByName(repeated(save(single, "byte-windows"), "window").select(names))
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """(key_id, key_hash, first, count): runs of windows that occur elsewhere too."""
     texts = keyed_texts(docs)
@@ -200,8 +253,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     repeated = kinds.where("copies > 1").select("anchor", "print")
     whole = shared.join(repeated, ["anchor", "print"]).select("key_id", "key_hash", "first", "count")
     branching = kinds.where("branches").withColumn("single", F.col("copies") == 1)
-    buckets = max(1, branching.count() // BUCKET_STRINGS)
-    return whole.unionByName(_matches(_strings(texts, branching, length, anchor), length, buckets))
+    strings, windows = branching.agg(F.count_if(~F.col("crowded")), F.sum(F.when(F.col("crowded"), F.col("count")))).first()
+    buckets = max(1, strings // BUCKET_STRINGS + (windows or 0) // BUCKET_WINDOWS)
+    matches = save(_matches(_strings(texts, branching, length, anchor), length, buckets), "byte-run-matches")
+    decided = matches.where("prints IS NULL").select(whole.columns)
+    return whole.unionByName(decided).unionByName(_repeated_blocks(matches.where("prints IS NOT NULL")))
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:

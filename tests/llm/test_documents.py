@@ -73,6 +73,26 @@ def test_byte_strings_that_repeat_go(spark, monkeypatch, length, anchor, crowded
         assert found[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_a_common_string_in_different_surroundings_is_spread(spark, monkeypatch):
+    plain = suffix_dedup.repeated_windows
+
+    def bounded(strings, length):
+        assert len(strings) <= 60, "too many strings for one bucket"
+        return plain(strings, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", bounded)
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 20)
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    common = "".join(rng.choices(letters, k=40))
+    texts = [common.join("".join(rng.choices(letters, k=60)) for _ in range(2)) for _ in range(300)]
+    counts = Counter(t[k : k + 40] for t in texts for k in range(len(t) - 39))
+    found = {r["row"]["doc_id"]: bytes(r["kept"]).decode() for r in suffix_dedup.remove_repeated_strings(table(spark, texts), 40, 20).collect()}
+    for i, t in enumerate(texts):
+        gone = {j for k in range(len(t) - 39) if counts[t[k : k + 40]] > 1 for j in range(k, k + 40)}
+        assert len(gone) >= 40 and found[i] == "".join(x for k, x in enumerate(t) if k not in gone), i
+
+
 def test_repeated_windows_of_a_bucket():
     rng = random.Random(3)
     for _ in range(40):
