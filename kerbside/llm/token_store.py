@@ -1,9 +1,12 @@
 """Token ids of a corpus in compressed files that decode in parallel.
 
 The container is Parquet, so any storage that Spark reaches can hold it. Each
-row is a segment of whole documents in ascending order of doc_id:
+row is a segment of whole documents in ascending order of doc_id, those without
+one last:
 
 - doc_ids, doc_lengths: its documents and their number of ids;
+- without_id: how many of them, at the end, have no doc_id; a hash of the text
+  stands in its place;
 - symbols, frequencies: the ids in use and how often each counts out of
   2 ** SCALE_BITS, shared by all blocks of the segment;
 - blocks: each an independent stream of an asymmetric numeral system with
@@ -37,7 +40,7 @@ BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 22
 LOWEST_STATE = 1 << 31
 SCHEMA = (
-    "file int, segment int, n_ids long, doc_ids binary, doc_lengths binary, symbols binary, frequencies binary, "
+    "file int, segment int, n_ids long, doc_ids binary, doc_lengths binary, without_id int, symbols binary, frequencies binary, "
     "block_ids array<int>, block_states array<binary>, block_words array<binary>, block_checks array<long>"
 )
 COLUMNS = [field.split()[0] for field in SCHEMA.split(", ")]
@@ -85,7 +88,7 @@ def decode_block(n: int, states: bytes, words: bytes, frequencies: np.ndarray) -
     return places
 
 
-def _segment(file: int, segment: int, docs: list[tuple[int, bytes]]) -> tuple:
+def _segment(file: int, segment: int, docs: list[tuple[int, bytes, bool]]) -> tuple:
     ids = np.frombuffer(b"".join(d[1] for d in docs), "<u4")
     symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
     frequencies = scaled_frequencies(counts)
@@ -93,7 +96,7 @@ def _segment(file: int, segment: int, docs: list[tuple[int, bytes]]) -> tuple:
     coded = [encode_block(places[k : k + BLOCK_IDS], frequencies) for k in parts]
     return (
         file, segment, len(ids),
-        np.array([d[0] for d in docs], "<i8").tobytes(), np.array([len(d[1]) // 4 for d in docs], "<i8").tobytes(),
+        np.array([d[0] for d in docs], "<i8").tobytes(), np.array([len(d[1]) // 4 for d in docs], "<i8").tobytes(), sum(d[2] for d in docs),
         symbols.astype("<u4").tobytes(), frequencies.astype("<u4").tobytes(),
         [len(ids[k : k + BLOCK_IDS]) for k in parts], [c[0] for c in coded], [c[1] for c in coded],
         [zlib.crc32(ids[k : k + BLOCK_IDS].tobytes()) for k in parts],
@@ -104,8 +107,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     """Encode every whole text, add an end id, and write all ids below ``path``.
 
     Null texts yield the end id alone. Repeated doc_ids are kept as rows of
-    their own, next to each other; rows without a doc_id are refused, since
-    they have no place in the order. Other columns are ignored.
+    their own, next to each other; rows without a doc_id come last, in the order
+    of a hash of their text. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     end = np.array([END_ID], "<u4").tobytes()
@@ -113,8 +116,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, file, segment, held, size = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                held.append((doc_id, encode(text) + end))
+            for doc_id, text, nameless in zip(batch["doc_id"].tolist(), batch["text"], batch["nameless"].tolist()):
+                held.append((doc_id, encode(text) + end, nameless))
                 size += len(held[-1][1]) // 4
                 if size >= SEGMENT_IDS:
                     yield pd.DataFrame([_segment(file, segment, held)], columns=COLUMNS)
@@ -122,8 +125,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
         if held:
             yield pd.DataFrame([_segment(file, segment, held)], columns=COLUMNS)
 
-    known = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id"))).alias("doc_id"), "text")
-    ordered = known.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    doc_id = F.col("doc_id").cast("long")
+    placed = docs.select(doc_id.isNull().alias("nameless"), F.coalesce(doc_id, F.xxhash64("text")).alias("doc_id"), "text")
+    ordered = placed.repartitionByRange("nameless", "doc_id").sortWithinPartitions("nameless", "doc_id")
     ordered.mapInPandas(rows, SCHEMA).write.option("compression", "uncompressed").parquet(path)
 
 
@@ -132,7 +136,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     store), n_tokens, ids_crc32 and, unless left out, ids as little-endian
     unsigned 32-bit integers. A block whose checksum differs raises an error."""
     ship_package(spark)
-    store = spark.read.schema(SCHEMA).parquet(path)
+    store = spark.read.schema(SCHEMA).parquet(path).fillna(0, ["without_id"])  # older stores lack it
     names = ["doc_id", "file", "segment", "within", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,8 +151,9 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 data, lengths = b"".join(parts), np.frombuffer(s.doc_lengths, "<i8")
                 ends = np.cumsum(lengths)
                 found = [data[4 * a : 4 * b] for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+                nameless = np.arange(len(lengths)) >= len(lengths) - s.without_id
                 out = {
-                    "doc_id": np.frombuffer(s.doc_ids, "<i8"), "file": s.file, "segment": s.segment,
+                    "doc_id": pd.arrays.IntegerArray(np.frombuffer(s.doc_ids, "<i8"), nameless), "file": s.file, "segment": s.segment,
                     "within": ends - lengths, "n_tokens": lengths, "ids_crc32": [zlib.crc32(x) for x in found], "ids": found,
                 }
                 yield pd.DataFrame(out)[names]

@@ -72,6 +72,17 @@ def test_token_store_round_trip(spark, monkeypatch, tmp_path):
         start += len(ids)
 
 
+def test_token_store_keeps_documents_without_an_id(spark, tmp_path):
+    texts = {2**62 + 1: ["a b"], None: ["é", None, "a a a"], -5: ["Bc"]}
+    docs = spark.createDataFrame([(i, t) for i, ts in texts.items() for t in ts], "doc_id long, text string")
+    path = os.path.join(tmp_path, "store")
+    token_store.write_tokens(docs, path, tokenizer_path())
+    rows = sorted(token_store.read_tokens(spark, path).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [-5, 2**62 + 1, None, None, None]
+    for i, ts in texts.items():
+        assert sorted(bytes(r["ids"]) for r in rows if r["doc_id"] == i) == sorted(x.tobytes() for x in library_ids(ts, token_store.END_ID))
+
+
 @pytest.mark.parametrize("symbols, n", [(1, 1), (1, 9000), (3, 20_000), (40_000, 60_000)])
 def test_entropy_coder_round_trip(symbols, n):
     rng = np.random.default_rng(symbols)
