@@ -22,8 +22,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language."""
-    found = predict_language(docs, fit_language_model(docs))
+    """Drop documents without a letter or without a clear language.
+
+    If no document has a language label, there is nothing to learn languages
+    from, and every document with a letter stays."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, model)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kerbside.llm import chat_format, embedding_dedup, language_id, packing, token_store, vector_search
 from kerbside.llm.tokens import encoder, tokenizer_path
 
@@ -135,6 +136,13 @@ def test_texts_without_letters_and_tables_without_labels(spark):
     assert {r["lang_pred"] for r in language_id.predict_language(docs, None).collect()} == {"und"}
 
 
+def test_documents_stay_if_none_has_a_language_label(spark):
+    texts = ["some words", "漢字", "12 !", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
 def vector_rows(seed=1, n=300, dim=8):
     rng = np.random.default_rng(seed)
     x = rng.standard_normal((n, dim)) * rng.uniform(0.1, 5, (n, 1))
