@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.config import SEGMENTS
 from kerbside.session import checkpoint, ship_package
 
 Classifier = Callable[[pd.DataFrame], pd.DataFrame]
@@ -65,35 +64,6 @@ def label_distinct_keys(
     return out.withColumn(label_col, label).drop("label")
 
 
-def prior_label_classifier(labels: Sequence[str] = SEGMENTS) -> Classifier:
-    """Classify a key from the labels an earlier run stored for it (column
-    ``prior``, a list): one valid label is taken; none, several or an invalid
-    label leave the key unlabelled with the reason in ``error``."""
-    valid = set(labels)
-
-    def classify(pdf: pd.DataFrame) -> pd.DataFrame:
-        out_l, out_e = [], []
-        for prior in pdf["prior"]:
-            prior = [] if prior is None else [p for p in prior if p is not None]
-            good = sorted({p for p in prior if p in valid})
-            bad = sorted({p for p in prior if p not in valid})
-            if len(good) == 1 and not bad:
-                out_l.append(good[0])
-                out_e.append(None)
-            elif not prior:
-                out_l.append(None)
-                out_e.append("no label")
-            elif len(good) > 1:
-                out_l.append(None)
-                out_e.append("conflicting labels: " + " | ".join(good))
-            else:
-                out_l.append(None)
-                out_e.append("invalid label: " + " | ".join(bad))
-        return pd.DataFrame({"label": out_l, "error": out_e})
-
-    return classify
-
-
 # Seven power-aware segments: the class of the model, promoted by engine
 # power. A small car above 180 PS counts as a sports car; a mid-size car
 # above 250 PS as a sports car and above 480 PS as a supercar; an off-roader

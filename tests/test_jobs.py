@@ -1,23 +1,46 @@
 """Properties of the jobs without reference SQL: labelling, imputation,
 recipes with outlier removal, reports and tuning tables."""
 
+import glob
+
 import numpy as np
 from pyspark.sql import functions as F
 
+from kerbside.config import SEGMENTS
 from kerbside.plans import cleaning, feature_jobs, labelling_jobs, model_jobs, neighbour_jobs
-
-
-def test_label_segments_takes_single_valid_labels(spark, mid_dir):
-    out = labelling_jobs.label_segments(spark, mid_dir).toPandas()
-    seg = spark.read.parquet(f"{mid_dir}/segments.parquet").toPandas()
-    valid = {"Kleinwagen", "Kompaktklasse", "Mittelklasse", "Obere Mittelklasse", "Luxusklasse", "SUV", "Van", "Sportwagen", "Supersportwagen"}
-    per_key = seg.groupby(["brand", "model"]).segment.apply(set).to_dict()
-    for r in out.sample(n=min(500, len(out)), random_state=3).itertuples():
-        labels = per_key.get((r.brand, r.model), set())
-        if len(labels) == 1 and labels <= valid:
-            assert r.segment == next(iter(labels)) and r.label_error is None
-        else:
-            assert r.segment is None and r.label_error
+from kerbside.sources.published import output_dir, read_published
+
+
+def test_segment_lookup_has_no_gaps(spark, mid_dir):
+    found = labelling_jobs.complete_segment_lookup(spark, mid_dir).toPandas()
+    clean = cleaning.clean_listings_all_fuels(spark, mid_dir).select("brand", "model").toPandas()
+    assert len(found) == len(clean.drop_duplicates()) and found["n_listings"].sum() == len(clean)
+    assert set(found["segment"]) <= set(SEGMENTS)
+    stored = spark.read.parquet(f"{mid_dir}/segments.parquet").toPandas()
+    stored = stored[stored["segment"].isin(SEGMENTS)]
+
+    def keys(df):
+        return list(zip(df["brand"].str.strip(" ").str.lower(), df["model"].str.strip(" ").str.lower()))
+
+    labels = stored.assign(key=keys(stored)).groupby("key")["segment"].agg(set).to_dict()
+    for key, row in zip(keys(found), found.itertuples()):
+        known = labels.get(key, set())
+        assert row.source == ("stored" if len(known) == 1 else "predicted")
+        assert row.segment in known or row.source == "predicted"
+    assert found.assign(key=list(map(str, keys(found)))).groupby("key")["segment"].nunique().max() == 1
+
+    score = read_published(spark, "segment_lookup_accuracy").first()
+    assert score["n"] > 20 and score["right"] > score["commonest"]
+    newest = max(glob.glob(f"{output_dir(spark)}/segment_lookup/run=*".removeprefix("file:")))
+    exported = spark.read.option("header", True).option("escape", '"').csv(newest)
+    assert exported.columns == ["brand", "model", "segment"] and exported.count() == len(found)
+
+
+def test_every_listing_gets_the_segment_of_its_pair(spark, small_dir):
+    found = labelling_jobs.label_segments(spark, small_dir).toPandas()
+    assert len(found) == cleaning.clean_listings_all_fuels(spark, small_dir).count()
+    assert found["segment"].isin(SEGMENTS).all()
+    assert found.fillna("").groupby(["brand", "model"])["segment"].nunique().max() == 1
 
 
 def test_power_segments_promote_by_power(spark, small_dir):
