@@ -16,6 +16,7 @@ from kerbside.operators import encode as E
 from kerbside.operators import neighbours as N
 from kerbside.plans import feature_jobs, model_jobs, neighbour_jobs, validation
 from kerbside.plans.cleaning import split_listings_train_test
+from kerbside.sources.published import read_published
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,7 @@ def test_pca_matches_numpy(spark, small_dir, features):
 def test_knn_matches_brute_force_on_odd_rows(spark, odd_dir):
     train, test = neighbour_jobs.prepared_sides(spark, odd_dir, priced_train=False)
     tp, qp = train.toPandas(), test.toPandas()
-    got = N.knn_join(test, train, 6, train_block=700, query_block=300).toPandas()
+    got = N.knn_join(test, train, 6, cell_rows=700, query_block=300).toPandas()
     tx, qx = np.stack(tp.x.to_numpy()), np.stack(qp.x.to_numpy())
     ids = tp.row_id.to_numpy()
     for i in range(0, len(qp), 97):
@@ -99,6 +100,53 @@ def test_knn_matches_brute_force_on_odd_rows(spark, odd_dir):
         assert set(mine.neighbour_row_id[mine.distance < tied - 1e-12]) == set(ids[order][d[order] < tied - 1e-12])
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+@pytest.mark.parametrize("n_codes", [0, 2])
+def test_cells_lose_no_neighbour(spark, metric, n_codes):
+    """Few distinct vectors, so that many distances tie, and one that a third
+    of the training rows share."""
+    rng = np.random.default_rng(5)
+
+    def rows(n, first_id, lowest_code):
+        numbers = rng.integers(-4, 5, size=(n, 3)) / 2.0
+        return first_id + np.arange(n), np.hstack([numbers, rng.integers(lowest_code, 4, size=(n, 2))])
+
+    ids, x = rows(900, 0, 0)
+    x[::3] = [0, 0, 0, 1, 1]
+    q_ids, q_x = rows(120, 10_000, -1)
+    schema = "row_id long, x array<double>"
+    train = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], schema)
+    queries = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(q_ids, q_x)], schema)
+    found = N.knn_join(queries, train, 7, n_codes=n_codes, metric=metric, cell_rows=60, query_block=25).toPandas()
+    per_query = {i: part.sort_values("rank") for i, part in found.groupby("query_row_id")}
+    n_numbers = 5 - n_codes
+    for i, v in zip(q_ids, q_x):
+        gap = np.abs(v - x)
+        if metric == "euclidean":
+            gap = gap**2
+        gap[:, n_numbers:] = np.where(v[n_numbers:] == x[:, n_numbers:], 0, np.where(v[n_numbers:] < 0, 1, 2))
+        distance = gap.sum(axis=1) if metric == "manhattan" else np.sqrt(gap.sum(axis=1))
+        nearest = np.lexsort((ids, distance))[:7]
+        assert per_query[i]["neighbour_row_id"].tolist() == ids[nearest].tolist()
+        np.testing.assert_allclose(per_query[i]["distance"], distance[nearest], rtol=1e-12)
+
+
+def test_metric_search_agrees_with_the_grid_search(spark, small_dir):
+    found = neighbour_jobs.knn_metric_search(spark, small_dir, ks=range(3, 5)).toPandas()
+    assert len(found) == 8 and found["best"].sum() == 1
+    best = found[found["best"]].iloc[0]
+    assert best["mean_mse"] == found["mean_mse"].min() and found["test_mae"].notna().equals(found["best"])
+    prices = neighbour_jobs._neighbour_prices(spark, small_dir, int(best["k"]), best["weights"], metric=best["metric"]).toPandas().dropna()
+    assert math.isclose(best["test_mae"], (prices["actual"] - prices["prediction"]).abs().mean(), rel_tol=1e-9)
+    grid = neighbour_jobs.knn_grid_search(spark, small_dir, k_max=4).toPandas()
+    euclidean = found[found["metric"] == "euclidean"].merge(grid, on=["k", "weights"])
+    np.testing.assert_allclose(euclidean["mean_mse_x"], euclidean["mean_mse_y"], rtol=1e-9)
+    refitted = read_published(spark, "best_neighbour_prices").toPandas()
+    chosen = grid[grid["best"]].iloc[0]
+    again = neighbour_jobs.knn_price(spark, small_dir, int(chosen["k"]), chosen["weights"]).toPandas()
+    assert len(refitted) == len(again)
+
+
 def test_approx_knn_recall(spark, small_dir):
     exact = neighbour_jobs.knn_join(spark, small_dir).toPandas()
     approx = neighbour_jobs.approx_knn_join(spark, small_dir).toPandas()
