@@ -1,19 +1,20 @@
-"""Least-squares price models on numeric and one-hot categorical features.
-
-Fitting never materialises the one-hot matrix in Spark. Each task builds its
-rows' dense design matrix in NumPy batches and adds up X'X, X'y and the
-column sums; the per-task partial sums are reduced by a Spark aggregation.
-Only the d x d Gram matrix reaches the driver, where the minimum-norm
-solution of the centred problem is taken with a pseudo-inverse. Prediction
-is a code-generated projection: the numeric weights as literals and one
-coefficient map per categorical column.
+"""Least-squares price models on numeric and categorical features.
+
+Every category value has a weight of its own. For one column, that with most
+values, there may be any number of them: given all other weights, the best
+weight of such a value follows from the sums over its rows, so these values are
+eliminated from the equations and their weights stay in a table. What reaches
+the driver is as wide as the other features.
+
+Where several solutions fit equally well, the one with the smallest weights is
+taken. It is found in steps, each of which may move away from the last one only
+at a small cost; from zero on, such steps add nothing that the data don't ask
+for, and they shrink fast.
 """
 
 from __future__ import annotations
 
-import math
-import os
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,212 +22,144 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import ship_package
+from kerbside.operators.encode import ordinal_code, vocabularies
+from kerbside.session import checkpoint, ship_package
 
-# Largest design width accepted: the Gram matrix is d x d on the driver.
-MAX_FEATURES = 4096
-BATCH_ROWS = 4096
-# Doubles per array in the distributed sum of the per-task statistics.
-REDUCE_CHUNK = 1 << 16
+# Cost of moving a weight by 1 in one step, in units of a squared error; the
+# change, as a share of all weights, at which the steps end; and their number.
+STEP_COST = 0.01
+LEAST_CHANGE = 1e-10
+MOST_STEPS = 60
 
 
 @dataclass
 class LinearModel:
+    """``weights`` starts with the intercept; ``values`` is the table (value,
+    weight) of the ``wide`` column."""
+
     numeric: list[str]
     vocab: dict[str, list[str]]
     weights: np.ndarray
-    intercept: float
+    wide: str
+    values: DataFrame
     target: str = "raw"
 
-    @property
-    def names(self) -> list[str]:
-        return [f"num__{c}" for c in self.numeric] + [f"cat__{c}_{v}" for c, vs in self.vocab.items() for v in vs]
-
-    def linear_part(self) -> Column:
-        expr = F.lit(float(self.intercept))
-        for i, c in enumerate(self.numeric):
-            expr = expr + F.col(c).cast("double") * F.lit(float(self.weights[i]))
-        pos = len(self.numeric)
+    def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+        """Add the prediction; values that training didn't have weigh nothing."""
+        values = self.values.select(F.col("value").alias("__value"), F.col("weight").alias("__weight"))
+        found = df.join(values, F.col(self.wide).cast("string") == F.col("__value"), "left")
+        total = F.coalesce("__weight", F.lit(0.0)) + float(self.weights[0])
+        for c, w in zip(self.numeric, self.weights[1:]):
+            total += F.coalesce(F.col(c).cast("double"), F.lit(0.0)) * float(w)
+        at = 1 + len(self.numeric)
         for c, values in self.vocab.items():
             if values:
-                m = F.create_map(*[x for j, v in enumerate(values) for x in (F.lit(v), F.lit(float(self.weights[pos + j])))])
-                expr = expr + F.coalesce(F.try_element_at(m, F.col(c)), F.lit(0.0))
-            pos += len(values)
-        return expr
+                weights = F.array(*(F.lit(float(w)) for w in self.weights[at : at + len(values)]))
+                total += F.coalesce(F.get(weights, ordinal_code(c, values)), F.lit(0.0))
+            at += len(values)
+        return found.withColumn(prediction_col, F.expm1(total) if self.target == "log" else total).drop("__value", "__weight")
+
+    def coefficients(self) -> DataFrame:
+        """(feature, coefficient) with the intercept."""
+        names = ["intercept", *(f"num__{c}" for c in self.numeric), *(f"cat__{c}_{v}" for c, vs in self.vocab.items() for v in vs)]
+        rows = self.values.sparkSession.createDataFrame(list(zip(names, map(float, self.weights))), "feature string, coefficient double")
+        return rows.unionByName(self.values.select(F.concat(F.lit(f"cat__{self.wide}_"), "value").alias("feature"), F.col("weight").alias("coefficient")))
+
+
+def _matrix(batch: pd.DataFrame, width: int) -> np.ndarray:
+    """One row of sums for each value, from its places and sums that aren't 0."""
+    found = np.zeros((len(batch), width))
+    lengths = batch["places"].map(len).to_numpy()
+    if len(batch):
+        found[np.repeat(np.arange(len(batch)), lengths), np.concatenate(batch["places"].to_numpy())] = np.concatenate(batch["sums"].to_numpy())
+    return found
+
+
+def _added_up(df: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part`` over batches of rows, added up in each task first and
+    then by Spark, place by place."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0.0
+        for batch in batches:
+            total = total + part(_matrix(batch, width)).ravel()
+        if not np.isscalar(total):
+            place = np.flatnonzero(total)
+            yield pd.DataFrame({"place": place, "v": total[place]})
 
-    def transform(self, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
-        lin = self.linear_part()
-        pred = F.expm1(lin) if self.target == "log" else lin
-        return df.withColumn(prediction_col, pred)
-
-    def coefficients(self, spark) -> DataFrame:
-        rows = [("intercept", float(self.intercept))] + [(n, float(w)) for n, w in zip(self.names, self.weights)]
-        return spark.createDataFrame(rows, "feature string, coefficient double")
-
-    def save(self, spark, path: str) -> str:
-        self.coefficients(spark).write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
-        return path
-
-
-def gram_statistics_by(
-    df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], label: str, target: str = "raw", group: str | None = None
-) -> dict:
-    """X'X, X'y, column sums, sum y, sum y^2 and n of the labelled rows, per
-    value of ``group`` (or for all rows under the key None), in one pass.
-
-    Each task adds up its rows' statistics in NumPy batches (the one-hot
-    block is filled from category indexes); the per-task arrays are reduced
-    chunk by chunk: arrays of one chunk are added in one task, so no task or
-    driver ever holds more than one chunk from every task."""
-    numeric = list(numeric)
-    cats = list(vocab)
     ship_package(df.sparkSession)
-    index = {c: {v: j for j, v in enumerate(vs)} for c, vs in vocab.items()}
-    offsets = {}
-    pos = len(numeric)
-    for c in cats:
-        offsets[c] = pos
-        pos += len(vocab[c])
-    d = pos
-    if d > MAX_FEATURES:
-        raise ValueError(f"design has {d} columns, more than {MAX_FEATURES}")
-    width = d * d + d + d + 3
-
-    def partial(batches):
-        acc = {}
-        for pdf in batches:
-            for key, part_all in (pdf.groupby("__g", dropna=False) if len(pdf) else []):
-                for s in range(0, len(part_all), BATCH_ROWS):
-                    part = part_all.iloc[s : s + BATCH_ROWS]
-                    m = len(part)
-                    x = np.zeros((m, d))
-                    for i, c in enumerate(numeric):
-                        x[:, i] = part[c].to_numpy(dtype=float, na_value=0.0)
-                    for c in cats:
-                        codes = part[c].map(index[c]).to_numpy(dtype=float, na_value=np.nan)
-                        ok = ~np.isnan(codes)
-                        x[np.nonzero(ok)[0], offsets[c] + codes[ok].astype(int)] = 1.0
-                    y = part[label].to_numpy(dtype=float)
-                    if target == "log":
-                        y = np.log1p(y)
-                    if key not in acc:
-                        acc[key] = np.zeros(width)
-                    a = acc[key]
-                    a[: d * d] += (x.T @ x).ravel()
-                    a[d * d : d * d + d] += x.T @ y
-                    a[d * d + d : d * d + 2 * d] += x.sum(axis=0)
-                    a[-3] += y.sum()
-                    a[-2] += (y * y).sum()
-                    a[-1] += m
-        for key, vec in acc.items():
-            for c in range(0, width, REDUCE_CHUNK):
-                yield pd.DataFrame({"g": [int(key)], "chunk": [c // REDUCE_CHUNK], "v": [vec[c : c + REDUCE_CHUNK]]})
-
-    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.stack(pdf["v"].to_numpy()), axis=0)
-        return pd.DataFrame({"g": [int(pdf["g"].iloc[0])], "chunk": [int(pdf["chunk"].iloc[0])], "v": [total]})
-
-    g = F.col(group).cast("long") if group else F.lit(0).cast("long")
-    rows = df.filter(F.col(label).isNotNull()).select(*numeric, *cats, F.col(label).cast("double").alias(label), g.alias("__g"))
-    schema = "g long, chunk int, v array<double>"
-    partials = rows.mapInPandas(partial, schema)
-    reduced = partials.groupBy("g", "chunk").applyInPandas(add_up, schema).toPandas()
-    vecs: dict = {}
-    for r in reduced.itertuples():
-        c = int(r.chunk) * REDUCE_CHUNK
-        vec = vecs.setdefault(int(r.g), np.zeros(width))
-        vec[c : c + len(r.v)] = r.v
-    out = {}
-    for k, vec in vecs.items():
-        out[k if group else None] = (
-            vec[: d * d].reshape(d, d),
-            vec[d * d : d * d + d],
-            vec[d * d + d : d * d + 2 * d],
-            vec[-3],
-            vec[-2],
-            int(vec[-1]),
-        )
-    return out
-
-
-def gram_statistics(
-    df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], label: str, target: str = "raw"
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, float, int]:
-    """X'X, X'y, column sums, sum y, sum y^2 and n over rows with a label."""
-    stats = gram_statistics_by(df, numeric, vocab, label, target)
-    if None not in stats:
-        d = len(list(numeric)) + sum(len(v) for v in vocab.values())
-        return np.zeros((d, d)), np.zeros(d), np.zeros(d), 0.0, 0.0, 0
-    return stats[None]
-
-
-def subtract_stats(a, b):
-    """Statistics of a set minus those of a subset."""
-    return (a[0] - b[0], a[1] - b[1], a[2] - b[2], a[3] - b[3], a[4] - b[4], a[5] - b[5])
-
-
-def fit_least_squares(
-    df: DataFrame,
-    numeric: Sequence[str],
-    vocab: dict[str, list[str]],
-    label: str,
-    target: str = "raw",
-    ridge: float = 0.0,
-    rcond: float = 1e-10,
-) -> LinearModel:
-    """Least squares with an intercept: centre features and target on their
-    means, take the minimum-norm solution (or the ridge solution when
-    ``ridge`` > 0), and set the intercept to mean(y) - mean(x).w."""
-    xtx, xty, sx, sy, _, n = gram_statistics(df, numeric, vocab, label, target)
-    if n == 0:
+    found = df.select("places", "sums").mapInPandas(partial, "place long, v double").groupBy("place").agg(F.sum("v").alias("v")).toPandas()
+    size = part(np.zeros((0, width))).size
+    return np.bincount(found["place"].to_numpy(np.int64), found["v"].to_numpy(float), size)
+
+
+def _entries(df: DataFrame, numeric: Sequence[str], vocab: dict[str, list[str]], y: Column) -> Column:
+    """(place, value) of each feature of a row that isn't 0: the intercept,
+    numbers, categories and, in the last place, the target."""
+    found, at = [(F.lit(0), F.lit(1.0))], 1
+    for c in numeric:
+        found.append((F.lit(at), F.coalesce(F.col(c).cast("double"), F.lit(0.0))))
+        at += 1
+    for c, values in vocab.items():
+        code = ordinal_code(c, values)
+        found.append((F.when(code >= 0, code + at), F.lit(1.0)))
+        at += len(values)
+    found.append((F.lit(at), y))
+    return F.array(*(F.struct(place.cast("int").alias("place"), value.alias("v")) for place, value in found))
+
+
+def fit_least_squares(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str, target: str = "raw") -> LinearModel:
+    """Least squares with an intercept on the rows that have a label, or on the
+    logarithm of 1 + label. Missing numbers count as 0, missing categories as
+    none. Raises ValueError if no row has a label."""
+    y = F.col(label).cast("double")
+    rows = df.where(y.isNotNull()).withColumns({c: F.col(c).cast("string") for c in categorical})
+    sizes = rows.agg(F.count(F.lit(1)).alias("n"), *(F.approx_count_distinct(c).alias(c) for c in categorical)).first()
+    if not sizes["n"]:
         raise ValueError("no labelled rows to fit")
-    mu = sx / n
-    ybar = sy / n
-    g = xtx - n * np.outer(mu, mu)
-    b = xty - n * mu * ybar
-    if ridge > 0:
-        w = np.linalg.solve(g + ridge * np.eye(len(b)), b)
-    else:
-        w = np.linalg.pinv(g, rcond=rcond, hermitian=True) @ b
-    intercept = ybar - mu @ w
-    return LinearModel(list(numeric), {c: list(v) for c, v in vocab.items()}, w, float(intercept), target)
-
-
-class RidgeEliminator:
-    """Ridge fits on shrinking column sets, kept as the inverse of the
-    centred, penalised Gram matrix. Dropping a column is a Schur-complement
-    downdate of that inverse done in place (O(d^2)) instead of a new solve;
-    dropped columns keep zero rows and columns, so weights stay full-size
-    with zeros in their place."""
-
-    def __init__(self, stats, alpha: float):
-        xtx, xty, sx, sy, _, n = stats
-        self.n = n
-        self.mu = sx / n
-        self.ybar = sy / n
-        g = xtx - n * np.outer(self.mu, self.mu)
-        self.b = xty - n * self.mu * self.ybar
-        self.inv = np.linalg.inv(g + alpha * np.eye(len(self.b)))
-        self.keep = list(range(len(self.b)))
-
-    def weights(self) -> np.ndarray:
-        return self.inv @ self.b
-
-    def intercept(self, w: np.ndarray) -> float:
-        return float(self.ybar - self.mu @ w)
-
-    def drop(self, position: int) -> None:
-        j = self.keep.pop(position)
-        col = self.inv[:, j].copy()
-        self.inv -= np.multiply.outer(col, col / col[j])
-        self.inv[j, :] = 0.0
-        self.inv[:, j] = 0.0
-
-
-def validation_rmse(model: RidgeEliminator, va) -> float:
-    """RMSE of a ridge fit on validation rows, from their statistics."""
-    vxtx, vxty, vsx, vsy, vsyy, vn = va
-    w = model.weights()
-    c = model.intercept(w)
-    sse = vsyy - 2 * c * vsy - 2 * w @ vxty + vn * c * c + 2 * c * w @ vsx + w @ (vxtx @ w)
-    return math.sqrt(max(sse, 0.0) / vn) if vn else float("nan")
+    wide = max(categorical, key=lambda c: sizes[c])
+    vocab = vocabularies(rows, [c for c in categorical if c != wide])
+    width = 1 + len(numeric) + sum(map(len, vocab.values()))
+    row = _entries(rows, numeric, vocab, F.log1p(y) if target == "log" else y)
+
+    # Products of the other features over all rows, and sums for each value of the wide column.
+    in_order = F.filter(row, lambda e: e["place"].isNotNull())
+    each = rows.select(in_order["place"].alias("places"), in_order["v"].alias("sums"))
+    products = _added_up(each, width + 1, lambda x: x.T @ x).reshape(width + 1, width + 1)
+    cells = rows.where(F.col(wide).isNotNull()).select(F.col(wide).alias("value"), F.inline(row)).where("place is not null")
+    cells = cells.groupBy("value", "place").agg(F.sum("v").alias("v"))
+    blocks = checkpoint(cells.groupBy("value").agg(F.collect_list("place").alias("places"), F.collect_list("v").alias("sums")))
+
+    cost = np.full(width, STEP_COST)
+    cost[0] = 0.0
+    shared = _added_up(blocks, width + 1, lambda s: s[:, :width].T @ (s[:, :width] / (s[:, :1] + STEP_COST))).reshape(width, width)
+    matrix = products[:width, :width] + np.diag(cost) - shared
+    history: list[np.ndarray] = []
+
+    def weights_of(s: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the values after these steps, and after all but the last."""
+        before = now = np.zeros(len(s))
+        for others in steps:
+            before, now = now, (s[:, width] + STEP_COST * now - s[:, :width] @ others) / (s[:, 0] + STEP_COST)
+        return now, before
+
+    def step_sums(s: np.ndarray) -> np.ndarray:
+        now, before = weights_of(s, history)
+        pulled = s[:, :width].T @ ((s[:, width] + STEP_COST * now) / (s[:, 0] + STEP_COST))
+        return np.array([*pulled, ((now - before) ** 2).sum(), (now**2).sum()])
+
+    others = np.zeros(width)
+    for _ in range(MOST_STEPS):
+        *pulled, change, size = _added_up(blocks, width + 1, step_sums)
+        moved = others - history[-2] if len(history) > 1 else others
+        if history and change + moved @ moved <= LEAST_CHANGE**2 * (size + others @ others):
+            break
+        others = np.linalg.lstsq(matrix, products[:width, width] + cost * others - np.array(pulled), rcond=None)[0]
+        history.append(others)
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["value"]].assign(weight=weights_of(_matrix(batch, width + 1), history)[0])
+
+    values = checkpoint(blocks.mapInPandas(solved, "value string, weight double"))
+    return LinearModel(list(numeric), vocab, others, wide, values, target)

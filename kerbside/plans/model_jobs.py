@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from kerbside.functions.metrics import regression_aggs
 from kerbside.models import boosted as B
+from kerbside.models.elimination import eliminate, product_sums
 from kerbside.models.linear import fit_least_squares
 from kerbside.operators import encode as E
 from kerbside.operators.enrich import segment_of_listing
@@ -29,8 +30,9 @@ from kerbside.plans.cleaning import (
     minimal_recipe,
     split_listings_train_test,
 )
-from kerbside.plans.feature_jobs import CHAIN_TARGETS, assembled_features
+from kerbside.plans.feature_jobs import CHAIN_TARGETS, filled_and_scaled
 from kerbside.session import checkpoint, ensure_checkpoint_dir, ship_package
+from kerbside.sources.published import publish
 from kerbside.sources.tables import read_listings, read_segments
 
 # Models of a search that are fitted at the same time.
@@ -48,12 +50,18 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
-def _features(spark: SparkSession, data_dir: str, impute_context: bool = False):
+def _scaled_features(spark: SparkSession, data_dir: str, impute_context: bool = False) -> DataFrame:
+    """Listings with their split, filled features and scaled numeric ones."""
     split = split_listings_train_test(spark, data_dir)
     if impute_context:
         split, _ = fit_transform_chain(split, CHAIN_TARGETS)
-    scaled, fit = assembled_features(checkpoint(split))
-    return checkpoint(scaled), fit
+    return checkpoint(filled_and_scaled(checkpoint(split))[0])
+
+
+def _features(spark: SparkSession, data_dir: str, impute_context: bool = False):
+    """As above, with the vocabulary for models whose weights lie on the driver."""
+    scaled = _scaled_features(spark, data_dir, impute_context)
+    return scaled, {"vocab": E.vocabularies(scaled.filter(F.col("split") == "train"), CATEGORICAL_FEATURES)}
 
 
 def _report(pred: DataFrame) -> DataFrame:
@@ -65,13 +73,13 @@ def _report(pred: DataFrame) -> DataFrame:
 # ---- least squares ------------------------------------------------------------------
 
 
-def linear_price(spark: SparkSession, data_dir: str, target: str = "log", save_to: str | None = None) -> DataFrame:
+def linear_price(spark: SparkSession, data_dir: str, target: str = "log") -> DataFrame:
     """Least squares with intercept on the assembled features, fitted on the
-    priced training rows, raw or on log price; predictions for test rows."""
-    scaled, fit = _features(spark, data_dir)
-    model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, fit["vocab"], LABEL, target)
-    if save_to:
-        model.save(spark, save_to)
+    priced training rows, raw or on log price; predictions for test rows. The
+    coefficients are published as ``linear_price_coefficients``."""
+    scaled = _scaled_features(spark, data_dir)
+    model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, target)
+    publish(model.coefficients(), "linear_price_coefficients")
     test = scaled.filter(F.col("split") == "test")
     return model.transform(test).select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
@@ -79,8 +87,8 @@ def linear_price(spark: SparkSession, data_dir: str, target: str = "log", save_t
 def price_log_linear_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, context imputation, imputation, scaling and one-hot encoding,
     least squares on log price, test errors overall and by fuel type."""
-    scaled, fit = _features(spark, data_dir, impute_context=True)
-    model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, fit["vocab"], LABEL, "log")
+    scaled = _scaled_features(spark, data_dir, impute_context=True)
+    model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, "log")
     test = scaled.filter(F.col("split") == "test")
     pred = model.transform(test).select(F.col(LABEL).alias("actual"), "prediction", "fuel_type")
     return _report(pred)
@@ -97,8 +105,7 @@ def regression_repair(
         cond = cond & F.col(c).isNotNull()
     keyed = df.withColumn("__fit", cond).withColumns({c: F.col(c).cast("string") for c in categorical})
     fit_rows = keyed.filter("__fit")
-    vocab = E.vocabularies(fit_rows, categorical)
-    model = fit_least_squares(fit_rows, numeric, vocab, target)
+    model = fit_least_squares(fit_rows, numeric, categorical, target)
     with_fit = model.transform(keyed, "__fitted").withColumn("__res", F.col(target) - F.col("__fitted"))
     s = with_fit.filter("__fit").agg(F.stddev_samp("__res")).first()[0] or 0.0
     big = F.col("__fit") & (F.abs(F.col("__res")) > F.lit(threshold * s))
@@ -138,7 +145,7 @@ def repair_training_consumption(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _boosted(spark: SparkSession, data_dir: str, with_segment: bool = False, params: dict | None = None):
-    scaled, _ = _features(spark, data_dir)
+    scaled = _scaled_features(spark, data_dir)
     cats = list(CATEGORICAL_FEATURES)
     if with_segment:
         scaled = segment_of_listing(scaled, read_segments(spark, data_dir))
@@ -235,7 +242,7 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20,
                 "colsample_bytree": round(rng.uniform(0.6, 1.0), 4),
             }
         )
-    scaled, _ = _features(spark, data_dir)
+    scaled = _scaled_features(spark, data_dir)
     train = checkpoint(assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds))
     parts = train.count() // ROWS_PER_TASK + 1  # every level of every tree is a job, so tiny tasks would cost most
     prepared = []
@@ -261,35 +268,23 @@ def boosted_random_search(spark: SparkSession, data_dir: str, n_iter: int = 20,
 
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, alpha: float = 1.0, folds: int = 3) -> DataFrame:
-    """Drop, one at a time, the feature with the smallest ridge coefficient
-    magnitude (fitted on all training rows) and score every subset size by
-    three-fold RMSE. One distributed pass gathers the Gram statistics of
-    every fold; the elimination is d x d algebra on the driver, each drop a
-    rank-one downdate. ``best`` marks the subset size with the lowest RMSE."""
-    from kerbside.models.linear import RidgeEliminator, gram_statistics_by, subtract_stats, validation_rmse
+    """Drop, one at a time, the column with the smallest ridge weight on all
+    training rows, and score every number of columns by three-fold RMSE.
+    ``best`` marks the number with the lowest. Categories enter as mean prices,
+    learned without the fold that is scored."""
+    scaled = _scaled_features(spark, data_dir)
+    train = checkpoint(assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds))
+    columns = [*NUMERIC_FEATURES, *(f"{c}__mean" for c in CATEGORICAL_FEATURES), LABEL]
 
-    scaled, fit = _features(spark, data_dir)
-    train = assign_folds(scaled.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()), folds)
-    vocab = fit["vocab"]
-    per_fold = gram_statistics_by(train, NUMERIC_FEATURES, vocab, LABEL, group="fold")
-    total = None
-    for st in per_fold.values():
-        total = st if total is None else tuple(a + b for a, b in zip(total, st))
-    full = RidgeEliminator(total, alpha)
-    cv = [(RidgeEliminator(subtract_stats(total, per_fold[f]), alpha), per_fold[f]) for f in sorted(per_fold)]
-    names = [f"num__{c}" for c in NUMERIC_FEATURES] + [f"cat__{c}_{v}" for c, vs in vocab.items() for v in vs]
-    rows = []
-    while full.keep:
-        rmse = float(np.mean([validation_rmse(m, va) for m, va in cv]))
-        w = np.abs(full.weights())[full.keep]
-        position = int(np.argmin(w))
-        rows.append((len(full.keep), rmse, names[full.keep[position]]))
-        full.drop(position)
-        for m, _ in cv:
-            m.drop(position)
+    def fitted_and_held_out(rest: DataFrame, own: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        encoder = B.TargetEncoder(rest, CATEGORICAL_FEATURES, LABEL)
+        return product_sums(encoder.transform(rest, True), columns), product_sums(encoder.transform(own), columns)
+
+    total, _ = fitted_and_held_out(train, train.limit(0))
+    parts = [fitted_and_held_out(train.filter(F.col("fold") != f), train.filter(F.col("fold") == f)) for f in range(folds)]
+    rows = eliminate(total, parts, [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES], alpha)
     best = min(rows, key=lambda r: (r[1], r[0]))[0]
-    out = [(k, r, d, k == best) for k, r, d in rows]
-    return spark.createDataFrame(out, "n_features int, cv_rmse double, dropped_next string, best boolean")
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], "n_features int, cv_rmse double, dropped_next string, best boolean")
 
 
 # ---- neural network and neighbour report ---------------------------------------------

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.config import CATEGORICAL_FEATURES, LABEL, NEIGHBOUR_FEATURES, NUMERIC_FEATURES
+from kerbside.models.elimination import eliminate
 from kerbside.models.linear import fit_least_squares
 from kerbside.models.mlp import design_matrix
 from kerbside.operators import encode as E
@@ -35,7 +36,7 @@ def _min_norm_predict(x_train, y_train, x_test):
 def test_linear_matches_minimum_norm_least_squares(spark, features):
     scaled, fit, pdf = features
     for target in ("raw", "log"):
-        model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, fit["vocab"], LABEL, target)
+        model = fit_least_squares(scaled.filter(F.col("split") == "train"), NUMERIC_FEATURES, CATEGORICAL_FEATURES, LABEL, target)
         got = model.transform(scaled.filter(F.col("split") == "test")).select("row_id", "prediction").toPandas().set_index("row_id")
         tr = pdf[(pdf.split == "train") & pdf[LABEL].notna()]
         te = pdf[pdf.split == "test"]
@@ -46,6 +47,50 @@ def test_linear_matches_minimum_norm_least_squares(spark, features):
         np.testing.assert_allclose(got.loc[te.row_id, "prediction"].to_numpy(), p, rtol=1e-5, atol=1e-3)
 
 
+def test_least_squares_has_no_limit_on_categories(spark):
+    """More than 4,096 car models, most with one or two rows; brands follow from
+    models, so the solution isn't unique and the smallest one counts."""
+    rng = np.random.default_rng(7)
+    n, n_models = 9000, 5000
+    model = np.r_[np.arange(n_models), rng.integers(0, 300, n - n_models)]
+    x = rng.normal(size=n)
+    y = 3 * x + rng.normal(size=n_models)[model] + 10 * (model % 7) + rng.normal(size=n)
+    rows = [(float(a), f"m{m}", f"b{m % 7}", float(b)) for a, m, b in zip(x, model, y)]
+    train = spark.createDataFrame(rows, "x double, model string, brand string, y double")
+    fitted = fit_least_squares(train, ["x"], ["model", "brand"], "y")
+    w = {r["feature"]: r["coefficient"] for r in fitted.coefficients().collect()}
+    assert len(w) == 2 + n_models + 7
+    by_model = np.array([w[f"cat__model_m{m}"] for m in range(n_models)])
+    by_brand = np.array([w[f"cat__brand_b{b}"] for b in range(7)])
+    # A least-squares solution leaves nothing that any column could explain.
+    residual = y - (w["intercept"] + w["num__x"] * x + by_model[model] + by_brand[model % 7])
+    assert abs(residual @ x) < 1e-5 and np.abs(np.bincount(model, residual)).max() < 1e-6
+    # The smallest one has no part in the directions that change no prediction.
+    assert abs(by_model.sum()) < 1e-4 and abs(by_brand.sum()) < 1e-6
+    np.testing.assert_allclose(np.bincount(np.arange(n_models) % 7, by_model), by_brand, atol=1e-5)
+    # Values that training didn't have weigh nothing.
+    unseen = spark.createDataFrame([(0.5, "m1", "b2"), (None, "new", None)], "x double, model string, brand string")
+    got = [r["prediction"] for r in fitted.transform(unseen).orderBy("brand").collect()]
+    np.testing.assert_allclose(got, [w["intercept"], w["intercept"] + 0.5 * w["num__x"] + by_model[1] + by_brand[2]])
+
+
+def test_elimination_matches_plain_ridge_fits():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 4)) * [1, 5, 0.1, 0]
+    y = x @ [3, 0.2, 0.5, 1] + rng.normal(size=300) + 7
+    sums = np.c_[np.ones(300), x, y]
+    parts = [(sums[k % 3 != 0], sums[k % 3 == 0]) for k in [np.arange(300)]]
+    found = eliminate(sums.T @ sums, [(a.T @ a, b.T @ b) for a, b in parts], ["a", "b", "c", "d"], 1.0)
+    assert [r[2] for r in found] == ["d", "c", "b", "a"]
+    (fitted, held_out), keep = parts[0], [0, 1]
+    scale = fitted[:, 1:3].std(axis=0)
+    z = (fitted[:, 1:3] - fitted[:, 1:3].mean(axis=0)) / scale
+    w = np.linalg.solve(z.T @ z + np.eye(2), z.T @ (fitted[:, -1] - fitted[:, -1].mean()))
+    predicted = fitted[:, -1].mean() + (held_out[:, 1:3] - fitted[:, 1:3].mean(axis=0)) / scale @ w
+    assert found[2][0] == len(keep)
+    assert math.isclose(found[2][1], np.sqrt(((held_out[:, -1] - predicted) ** 2).mean()), rel_tol=1e-9)
+
+
 def test_regression_repair_matches_numpy(spark, small_dir):
     from kerbside.plans.cleaning import clean_listings_for_imputation
 
