@@ -37,10 +37,20 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), F.lit(None).alias("uri"), F.lit(0).alias("tokens")).cast(PART_FIELDS))
 
 
-def _shown(part: Column, index: Column) -> Column:
-    """What stands for one content part: its text, or a numbered placeholder."""
-    placeholder = F.concat(F.lit("<part:"), escape(part["type"]), F.lit(":"), (index + 1).cast("string"), F.lit(">"))
-    return F.when(part["type"] == "text", escape(part["text"])).when(part["type"].isNotNull(), placeholder).otherwise("")
+def _shown(parts: Column) -> Column:
+    """The texts of content parts, with numbered placeholders for the others.
+    Texts next to each other are joined before they are escaped, as a control
+    string may be spread over them."""
+    numbered = F.transform(parts, lambda p, i: F.struct(p["type"].alias("type"), F.coalesce(p["text"], F.lit("")).alias("text"), (i + 1).cast("string").alias("number")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+
+    def add(shown: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<part:"), escape(part["type"]), F.lit(":"), part["number"], F.lit(">"))
+        text = F.struct(shown["done"].alias("done"), F.concat(shown["open"], part["text"]).alias("open"))
+        other = F.struct(F.concat(shown["done"], escape(shown["open"]), placeholder).alias("done"), F.lit("").alias("open"))
+        return F.when(part["type"] == "text", text).when(part["type"].isNotNull(), other).otherwise(shown)
+
+    return F.aggregate(numbered, start, add, lambda shown: F.concat(shown["done"], escape(shown["open"])))
 
 
 def format_conversations(messages: DataFrame, learnt_roles: tuple[str, ...] = LEARNT_ROLES) -> DataFrame:
@@ -66,7 +76,7 @@ def format_conversations(messages: DataFrame, learnt_roles: tuple[str, ...] = LE
         "conv_id",
         "turn",
         F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY)).alias("head"),
-        F.array_join(F.transform(parts, _shown), "").alias("body"),
+        _shown(parts).alias("body"),
         F.when(learnt, LEARNT).otherwise(GIVEN).alias("tail"),
         learnt.alias("learnt"),
         F.filter(

@@ -201,8 +201,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     """
     ship_package(vectors.sparkSession)
     rows = numbered(vectors)
-    distinct = save(rows.groupBy("embedding", "dim").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select("vec_id", "embedding", "dim", "copies"), "distinct-vectors")
-    blocks = _blocks(distinct)
+    # Numbered anew, since different vectors may share an id.
+    distinct = rows.groupBy("embedding", "dim").agg(F.min("vec_id").alias("low"), F.count("*").alias("copies"))
+    distinct = save(distinct.select(F.monotonically_increasing_id().alias("vec_id"), "embedding", "dim", "copies", "low"), "distinct-vectors")
+    blocks = _blocks(distinct.drop("low"))
     reach = float(np.sqrt(2 - 2 * min_cosine)) + SLACK
     nodes = blocks.select("dim", "block", "centre", "radius")
     first, second = (nodes.toDF("dim", *(f"{c}_{side}" for c in nodes.columns[1:])) for side in "ab")
@@ -220,8 +222,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     counts = found.where("n IS NOT NULL").groupBy("vec_id").agg(F.sum("n").alias("n"))
     roots = smallest_reachable(found.where("other IS NOT NULL").select("vec_id", "other")).withColumnRenamed("node", "vec_id")
     placed = distinct.join(counts, "vec_id", "left").join(roots, "vec_id", "left").select(
-        "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")
+        "embedding", "low", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("root")
     )
+    lowest = save(placed.groupBy("root").agg(F.min("low").alias("component_id")), "smallest-ids")
+    placed = placed.join(lowest, "root").drop("root", "low")
     linked = rows.join(placed, "embedding").select("vec_id", "n_links", "component_id")
     alone = vectors.where(~usable()).select(id_or_last(F.col("vec_id")).alias("vec_id"))
     result = linked.unionByName(alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))

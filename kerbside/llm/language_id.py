@@ -10,7 +10,7 @@ makes the scores probabilities.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -144,15 +144,11 @@ def fit_language_model(labelled: DataFrame) -> dict | None:
     return {"languages": languages, "idf": idf, "weights": weights, "temperature": temperature}
 
 
-def predict_language(docs: DataFrame, model: dict | None) -> DataFrame:
-    """``docs`` with lang_pred and score, the probability of that language.
+def language_of(model: dict | None) -> Callable[[str], Column]:
+    """Function from a text column to a struct (lang_pred, score).
 
     A text that is null or has no letter gets ``und`` and score 0, and so does
-    every text without a model. Only the text is looked at; existing columns
-    lang_pred and score are replaced.
-    """
-    ship_package(docs.sparkSession)
-    docs = docs.drop("lang_pred", "score")
+    every text without a model."""
 
     def one(text: str | None) -> tuple[str, float]:
         if model is None or text is None or not any(map(str.isalpha, text)):
@@ -161,11 +157,21 @@ def predict_language(docs: DataFrame, model: dict | None) -> DataFrame:
         chances = _softmax((model["weights"][:, used] @ values).astype(float) / model["temperature"])
         return model["languages"][int(chances.argmax())], float(chances.max())
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(**dict(zip(("lang_pred", "score"), zip(*map(one, batch["text"]))))) if len(batch) else batch.assign(lang_pred="", score=0.0)
+    @F.pandas_udf("lang_pred string, score double")
+    def found(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(list(map(one, texts)), columns=["lang_pred", "score"])
 
-    return docs.mapInPandas(rows, docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
+    return found
+
+
+def predict_language(docs: DataFrame, model: dict | None) -> DataFrame:
+    """``docs`` with lang_pred and score, the probability of that language (see
+    ``language_of``). Existing columns of these names are replaced, all others
+    stay as they are."""
+    ship_package(docs.sparkSession)
+    docs = docs.drop("lang_pred", "score")
+    kept = [F.col(f"`{c}`") for c in docs.columns]
+    return docs.select(*kept, language_of(model)("text").alias("found")).select(*kept, "found.*")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -65,7 +65,11 @@ def copies_to_take(
     target zero.
     """
     sized = docs.select(
-        F.struct(*docs.columns).alias("row"), "doc_id", F.col("source").alias("of"), word_count(F.col("text")).alias("size")
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        "doc_id",
+        F.col("source").alias("of"),
+        word_count(F.col("text")).alias("size"),
+        F.xxhash64("text").alias("text_hash"),
     )
     targets = source_targets(sized.select(F.col("of").alias("source"), "size"), weights, max_repeats)
     targets = save(targets.withColumn("chunks", F.least(F.ceil(F.col("n") / CHUNK_ROWS), F.lit(MAX_CHUNKS))), "source-targets")
@@ -81,7 +85,7 @@ def copies_to_take(
     def placed(rows: DataFrame) -> DataFrame:
         band = F.floor(F.log2(F.col("size") + 1))
         band = F.when(F.col("chunk") % 2 == 0, band).otherwise(-band)
-        rank = F.row_number().over(Window.partitionBy("of", "chunk").orderBy(band, F.xxhash64("doc_id"), "doc_id"))
+        rank = F.row_number().over(Window.partitionBy("of", "chunk").orderBy(band, F.xxhash64("doc_id"), "doc_id", "size", "text_hash"))
         ranked = dealt(rows).withColumn("rank", rank)
         ranked = ranked.join(bases, F.col("of").eqNullSafe(F.col("source")) & (F.col("chunk") == F.col("at"))).drop("source", "at")
         return ranked.withColumn("end", F.col("base") + F.col("rank"))
@@ -90,7 +94,7 @@ def copies_to_take(
         return (F.floor(F.col("end") * F.col("copies") + offset) - F.floor((F.col("end") - 1) * F.col("copies") + offset)).cast("int")
 
     offsets = [F.pmod(F.xxhash64(F.coalesce("of", F.lit("")), F.lit(seed + k)), F.lit(1 << 20)) / float(1 << 20) for k in range(DRAWS)]
-    misses = placed(sized.select("of", "doc_id", "size")).groupBy(F.col("of").alias("source")).agg(
+    misses = placed(sized.select("of", "doc_id", "size", "text_hash")).groupBy(F.col("of").alias("source")).agg(
         *(F.abs(F.sum(F.col("size") * crossed(o)) - F.first("target")).alias(f"miss_{k}") for k, o in enumerate(offsets))
     )
     missed = F.array(*(F.col(f"miss_{k}") for k in range(DRAWS)))

@@ -144,7 +144,7 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     and one of rows that are equal in both."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits).select("root", id_or_last(F.col("doc_id")).alias("key"), "text_hash")
     first = groups.groupBy("root").agg(F.min(F.struct("key", "text_hash")).alias("first")).select("first.*")
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), id_or_last(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("text_hash"))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), id_or_last(F.col("doc_id")).alias("key"), F.xxhash64("text").alias("text_hash"))
     return keyed.join(first, ["key", "text_hash"]).dropDuplicates(["key", "text_hash"]).select("row.*")
 
 

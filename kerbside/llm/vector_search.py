@@ -90,7 +90,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> D
     are inner products of the original vectors in double precision. Null or
     zero vectors and those with a null or non-finite component take no part;
     vectors are compared with those of equal length; rows that repeat a vec_id
-    are candidates of their own. Other columns are ignored.
+    are candidates of their own, and query rows that share a vec_id share one
+    list. Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     rows = numbered(vectors)

@@ -183,6 +183,17 @@ def test_mix_reaches_targets(spark):
     assert mixed.count() == taken.agg(F.sum("n_copies")).first()[0]
 
 
+def test_column_names_with_dots_and_repeated_ids(spark):
+    """Rows that tie in their id are taken alike, however they are dealt out."""
+    rng = random.Random(9)
+    rows = [(None if i % 3 else 1, "w " * rng.randint(0, 40), rng.choice("ab"), i % 5, "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("first", "a.first")
+    first, second = (sorted(map(str, mixing.mix_sources(d.drop("a.first")).collect())) for d in (docs, docs.repartition(7)))
+    assert first == second
+    assert mixing.mix_sources(docs).columns == docs.columns
+    assert simhash_dedup.keep_one_of_each_group(docs).columns == docs.columns
+
+
 @pytest.mark.parametrize(
     "operator",
     [substring_dedup.remove_passages, suffix_dedup.remove_repeated_strings, simhash_dedup.near_duplicate_groups, simhash_dedup.keep_one_of_each_group, mixing.mix_sources],
