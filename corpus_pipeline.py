@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.common import read_documents, save
-from kerbside.llm.language_id import UNKNOWN, fit_language_model, predict_language
+from kerbside.llm.language_id import UNKNOWN, fit_language_model, language_of
 from kerbside.llm.mixing import mix_sources
 from kerbside.llm.packing import pack_documents
 from kerbside.llm.simhash_dedup import keep_one_of_each_group
 from kerbside.llm.substring_dedup import remove_passages
 from kerbside.llm.tokens import tokenizer_path
+from kerbside.session import ship_package
 
 # A text whose likeliest language is less sure than this is no running text.
 MIN_LANGUAGE_SCORE = 0.5
@@ -29,8 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = predict_language(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    ship_package(spark)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    found = docs.select(row, language_of(model)("text").alias("found"))
+    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,8 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a text may become empty."""
     found = remove_passages(docs)
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    new = {"text": F.col("text"), "n_chars": n_chars}
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return found.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
