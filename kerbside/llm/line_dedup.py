@@ -49,7 +49,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
     common = save(common.where(F.col("n") >= min_documents).select("a", "b", "keeper"), "common-lines")
     dropped = keyed.join(common, ["a", "b"]).where("key_id != keeper")
     dropped = save(dropped.groupBy("key_id", "key_hash").agg(F.sort_array(F.collect_set("position")).alias("dropped")), "dropped-lines")
-    found = texts.join(dropped, ["key_id", "key_hash"], "left").withColumn("lines", F.split("text", "\n", -1))
+    found = texts.join(dropped.hint("merge"), ["key_id", "key_hash"], "left").withColumn("lines", F.split("text", "\n", -1))
     return found.select(
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(_without(F.col("lines"), F.col("dropped")), "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
