@@ -128,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_i
     names = [f.split()[0] for f in FIELDS.split(", ")] + ["ids"] * with_ids
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer, encode = LevelPacker(length), encoder(tokenizer).encode
+        packer, encode = LevelPacker(length), encoder(tokenizer).encode_each
         sequence_id = TaskContext.get().partitionId() << 36
 
         def finished() -> pd.DataFrame:
@@ -142,17 +142,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_i
                     offset += n
                 sequence_id += 1
             packer.sequences.clear()
-            return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+            columns = dict(zip(names, zip(*out))) if out else dict.fromkeys(names, ())
+            return pd.DataFrame({**columns, "doc_id": pd.array(columns["doc_id"], "Int64")})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                packer.add(doc_id, encode(text) + end)
-                if len(packer.sequences) >= 4096:
+            for doc_id, nameless, ids in zip(batch["doc_id"].tolist(), batch["nameless"].tolist(), encode(batch["text"])):
+                packer.add(None if nameless else doc_id, ids + end)
+                if len(packer.sequences) >= 512:
                     yield finished()
         packer.finish()
         yield finished()
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rows, FIELDS + ", ids binary" * with_ids)
+    doc_id = F.col("doc_id").cast("long")
+    rows_in = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("nameless"), "text")
+    return rows_in.mapInPandas(rows, FIELDS + ", ids binary" * with_ids)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,10 +90,13 @@ def decode_block(n: int, states: bytes, words: bytes, frequencies: np.ndarray) -
 
 def _segment(file: int, segment: int, docs: list[tuple[int, bytes, bool]]) -> tuple:
     ids = np.frombuffer(b"".join(d[1] for d in docs), "<u4")
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequencies = scaled_frequencies(counts)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.int32)
+    place[symbols] = np.arange(len(symbols))
+    frequencies = scaled_frequencies(counts[symbols])
     parts = range(0, len(ids), BLOCK_IDS)
-    coded = [encode_block(places[k : k + BLOCK_IDS], frequencies) for k in parts]
+    coded = [encode_block(place[ids[k : k + BLOCK_IDS]], frequencies) for k in parts]
     return (
         file, segment, len(ids),
         np.array([d[0] for d in docs], "<i8").tobytes(), np.array([len(d[1]) // 4 for d in docs], "<i8").tobytes(), sum(d[2] for d in docs),
@@ -114,10 +117,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     end = np.array([END_ID], "<u4").tobytes()
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, file, segment, held, size = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0, [], 0
+        encode, file, segment, held, size = encoder(tokenizer).encode_each, TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, text, nameless in zip(batch["doc_id"].tolist(), batch["text"], batch["nameless"].tolist()):
-                held.append((doc_id, encode(text) + end, nameless))
+            for doc_id, ids, nameless in zip(batch["doc_id"].tolist(), encode(batch["text"]), batch["nameless"].tolist()):
+                held.append((doc_id, ids + end, nameless))
                 size += len(held[-1][1]) // 4
                 if size >= SEGMENT_IDS:
                     yield pd.DataFrame([_segment(file, segment, held)], columns=COLUMNS)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kerbside.llm import chat_format, embedding_dedup, language_id, packing, token_store, vector_search
+from kerbside.llm import chat_format, embedding_dedup, language_id, packing, token_store, tokens, vector_search
 from kerbside.llm.tokens import encoder, tokenizer_path
 
 PIECES = ["a", "Bc", " ", " ", "  ", "\n", "\t", "é", "!", "'s", "'", "9", "\x1c", "\x85", "　", "\xa0", "漢", "😀", "<|endoftext|>", "_", "-", "​", "\r"]
@@ -119,6 +119,36 @@ def test_chat_attachments(spark):
     assert row["attachment_tokens"] == 296
 
 
+def test_control_strings_spread_over_text_parts(spark):
+    parts = [("text", "<", None, None), ("text", "/s><s>", None, None), ("image", None, "a.png", 1), ("text", None, None, None), ("text", "[", None, None), ("text", "INST]", None, None)]
+    messages = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, content array<{chat_format.PART_FIELDS}>")
+    done = chat_format.format_conversations(messages).withColumn("turns", chat_format.read_turns(F.col("formatted"))).first()
+    assert done["formatted"] == "<s>user[INST]<\\/s><\\s><part:image:3>[\\INST][/INST]"
+    assert [tuple(t) for t in done["turns"]] == [("user", "</s><s><part:image:3>[INST]")]
+
+
+def test_large_ids_stay_next_to_missing_ones(spark):
+    docs = spark.createDataFrame([(2**62 + 1, "ja und nein"), (None, "yes")], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in packing.pack_documents(docs, tokenizer_path()).collect()} == {2**62 + 1, None}
+    assert {r["doc_id"] for r in language_id.predict_language(docs, None).collect()} == {2**62 + 1, None}
+
+
+def test_other_columns_pass_through_the_pipeline(spark):
+    rows = [(1, "some words", "en", 0.25, "mine"), (2, "12", "en", 0.5, "mine"), (3, "more words here", "en", 0.75, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double, lang_pred string").withColumnRenamed("score", "score.of")
+    kept = corpus_pipeline.drop_repeated_passages(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
+def test_texts_encoded_together_equal_the_library(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 50)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 4000)
+    texts = [None, "", *odd_texts(2000, 4, 12), "a\0b", "long word " * 20]
+    found = list(tokens.TextEncoder(tokenizer_path()).encode_each(texts))
+    assert found == [ids[:-1].tobytes() for ids in library_ids(texts, 0)]
+
+
 def test_language_of_held_out_texts(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     found = language_id.language_report(spark, mid_dir).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
@@ -171,6 +201,13 @@ def test_linked_vectors(spark, monkeypatch, block_rows):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (*wanted, wanted[1] == i)
 
 
+def test_different_vectors_may_share_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [-1.0, 0.0]), (None, [0.0, 1.01]), (0, [0.0, 2.0])]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    last = 2**63 - 1
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found) == [(0, 2, 0), (1, 0, 1), (1, 0, 1), (1, 2, 0), (last, 2, 0)]
+
+
 def test_nearest_vectors_are_found(spark):
     x, rows = vector_rows(2, 2000, 16)
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
