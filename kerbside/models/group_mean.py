@@ -7,10 +7,9 @@ broadcasts when it is small and otherwise joins with skew splitting.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,23 +28,18 @@ class GroupMeanModel:
         pred = F.coalesce(F.col("__mean"), F.lit(self.overall).cast("double"))
         return joined.withColumn(prediction_col, pred).drop("__mean")
 
-    def save(self, path: str) -> str:
-        """Persist the means (one Parquet table, overall mean under a null-key
-        marker row) so predictions can be repeated."""
-        spark = self.means.sparkSession
-        overall = spark.createDataFrame([(self.overall,)], "__mean double").select(
-            F.lit(None).cast("string").alias(self.key), "__mean", F.lit(True).alias("__overall")
-        )
-        table = self.means.select(F.col(self.key).cast("string"), "__mean", F.lit(False).alias("__overall")).unionByName(overall)
-        table.write.mode("overwrite").parquet(os.path.join(path, "means"))
-        return path
+    def table(self) -> DataFrame:
+        """The means as one table (key, mean, is_overall), so that predictions
+        can be repeated; the overall mean has a row of its own."""
+        means = self.means.select(F.col(self.key).cast("string"), F.col("__mean").alias("mean"), F.lit(False).alias("is_overall"))
+        overall = self.means.sparkSession.createDataFrame([(None, self.overall, True)], means.schema)
+        return means.unionByName(overall)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, key: str, label: str = "price_in_euro") -> GroupMeanModel:
-        table = spark.read.parquet(os.path.join(path, "means"))
-        overall_row = table.filter("__overall").first()
-        means = table.filter(~F.col("__overall")).drop("__overall")
-        return cls(key, label, means, overall_row["__mean"] if overall_row else None)
+    def from_table(cls, table: DataFrame, label: str = "price_in_euro") -> GroupMeanModel:
+        overall = table.filter("is_overall").first()
+        means = table.filter("NOT is_overall").select(table.columns[0], F.col("mean").alias("__mean"))
+        return cls(table.columns[0], label, means, overall["mean"] if overall else None)
 
 
 def fit_group_mean(train: DataFrame, key: str = "model", label: str = "price_in_euro") -> GroupMeanModel:

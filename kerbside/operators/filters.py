@@ -70,7 +70,7 @@ def filter_min_support(df: DataFrame, col: str = "model", min_count: int = 100)
 def year_ok(col: str = "year", lo: int = YEAR_MIN, hi: int = YEAR_MAX) -> Column:
     """Exactly four ASCII digits with a value in [lo, hi]; null fails."""
     c = F.col(col)
-    return F.coalesce(c.rlike(r"^[0-9]{4}$") & c.try_cast("int").between(lo, hi), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{4}\z") & c.try_cast("int").between(lo, hi), F.lit(False))
 
 
 def fuel_ok(col: str = "fuel_type", allowed: Sequence[str] = VALID_FUELS) -> Column:
@@ -79,7 +79,7 @@ def fuel_ok(col: str = "fuel_type", allowed: Sequence[str] = VALID_FUELS) -> Col
 
 def price_ok(col: str = "price_in_euro") -> Column:
     """One or more ASCII digits, optionally a dot and digits; null fails."""
-    return F.coalesce(F.col(col).rlike(r"^[0-9]+(\.[0-9]+)?$"), F.lit(False))
+    return F.coalesce(F.col(col).rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.lit(False))
 
 
 def validation_flags(df: DataFrame) -> DataFrame:

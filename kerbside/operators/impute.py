@@ -8,7 +8,6 @@ untouched, so the joins carry a small fraction of the table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -104,10 +103,6 @@ class ContextImputerModel:
         filled = filled.withColumn(self.target, F.coalesce(*[F.col(c) for c in cols]).cast(df.schema[self.target].dataType)).drop(*cols)
         return known.unionByName(filled.select(*df.columns))
 
-    def save(self, path: str) -> str:
-        self.maps.write.mode("overwrite").parquet(os.path.join(path, self.target))
-        return path
-
 
 def fit_context_imputer(train: DataFrame, target: str, levels=CONTEXT_LEVELS) -> ContextImputerModel:
     """Learn the lookups of ``target``; they are materialised in the
@@ -129,11 +124,6 @@ class ContextImputeChain:
             df = m.transform(df)
         return df
 
-    def save(self, path: str) -> str:
-        for m in self.models:
-            m.save(path)
-        return path
-
 
 def fit_transform_chain(
     df: DataFrame,

@@ -10,7 +10,8 @@ from kerbside.functions.metrics import regression_aggs
 from kerbside.functions.sqltext import with_clean
 from kerbside.models.group_mean import fit_group_mean
 from kerbside.operators.enrich import segment_of_listing
-from kerbside.plans.cleaning import split_listings_train_test
+from kerbside.plans.cleaning import train_test_listings
+from kerbside.sources.published import publish
 from kerbside.sources.tables import read_segments
 
 
@@ -24,7 +25,7 @@ def baseline_predictions(split: DataFrame, key: str = "model") -> DataFrame:
 
 def baseline_fuel_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model-mean baseline per fuel type on the test split."""
-    split = split_listings_train_test(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir).persist()
     scored = baseline_predictions(split)
     return scored.groupBy("fuel_type").agg(*regression_aggs("price_in_euro", "prediction", ("n", "mae", "rmse", "r2", "mape")))
 
@@ -57,7 +58,7 @@ BASELINE_FUEL_ERROR_REPORT_SQL = with_clean(
 def baseline_segment_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model-mean baseline per vehicle segment ('unknown' when
     the lookup has no single segment for the listing's brand and model)."""
-    split = split_listings_train_test(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir).persist()
     scored = baseline_predictions(split)
     seg = segment_of_listing(scored, read_segments(spark, data_dir))
     return seg.groupBy("segment").agg(*regression_aggs("price_in_euro", "prediction", ("n", "mae", "rmse", "r2", "mape")))
@@ -80,13 +81,12 @@ GROUP BY coalesce(g.segment, 'unknown')""",
 )
 
 
-def group_mean_price(spark: SparkSession, data_dir: str, level: str = "model", save_to: str | None = None) -> DataFrame:
+def group_mean_price(spark: SparkSession, data_dir: str, level: str = "model") -> DataFrame:
     """Baseline predictions for every test row: the train mean price of its
     model (or brand), else the overall train mean."""
-    split = split_listings_train_test(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir).persist()
     model = fit_group_mean(split.filter(F.col("split") == "train"), level)
-    if save_to:
-        model.save(save_to)
+    publish(model.table(), "group_mean_prices")
     test = split.filter(F.col("split") == "test")
     return model.transform(test).select("row_id", F.col("price_in_euro").alias("actual"), "prediction")
 

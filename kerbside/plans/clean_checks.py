@@ -14,11 +14,13 @@ from kerbside.operators.repair import global_fence, group_iqr_flags, recover_pla
 from kerbside.plans.cleaning import (
     CLEAN_LISTINGS_COMPLETE_CASES_SQL,
     CLEAN_LISTINGS_MINIMAL_SQL,
-    clean_listings_all_fuels,
+    all_fuels_listings,
     clean_listings_complete_cases,
     clean_listings_minimal,
 )
-from kerbside.sources.tables import read_segments, write_table
+from kerbside.session import checkpoint
+from kerbside.sources.published import publish
+from kerbside.sources.tables import read_segments
 
 
 def _with(cte_name: str, cte_sql: str, body: str) -> str:
@@ -27,7 +29,7 @@ def _with(cte_name: str, cte_sql: str, body: str) -> str:
 
 def min_support_models(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """Cleaned listings whose model has at least ``min_count`` rows."""
-    df = filter_min_support(clean_listings_all_fuels(spark, data_dir), "model", min_count)
+    df = filter_min_support(all_fuels_listings(spark, data_dir), "model", min_count)
     return df.select("row_id", "model", "price_in_euro", "fuel_type")
 
 
@@ -39,7 +41,7 @@ WHERE model IN (SELECT model FROM clean WHERE model IS NOT NULL GROUP BY model H
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Right-closed price band of every cleaned listing."""
-    return bands_of(clean_listings_all_fuels(spark, data_dir))
+    return bands_of(all_fuels_listings(spark, data_dir))
 
 
 PRICE_BANDS_SQL = q.with_clean(
@@ -103,18 +105,12 @@ WHERE fuel_consumption_l_100km >= q1 - 1.5 * (q3 - q1) AND fuel_consumption_l_10
 
 def model_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and mileage outliers against the 1.5 IQR fences of their brand
-    and model."""
-    flagged = group_iqr_flags(clean_listings_all_fuels(spark, data_dir))
-    return flagged.select(
-        "row_id", "price_outlier", "mileage_outlier", (F.col("price_outlier") | F.col("mileage_outlier")).alias("outlier")
-    )
-
-
-def write_outlier_filtered(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Write the cleaned rows without price or mileage outliers."""
-    flagged = group_iqr_flags(clean_listings_all_fuels(spark, data_dir))
-    kept = flagged.filter(~(F.col("price_outlier") | F.col("mileage_outlier"))).drop("price_outlier", "mileage_outlier")
-    return write_table(kept, out_path)
+    and model. The cleaned rows without outliers are published as
+    ``listings_without_outliers``."""
+    flagged = checkpoint(group_iqr_flags(all_fuels_listings(spark, data_dir)))
+    outlier = F.col("price_outlier") | F.col("mileage_outlier")
+    publish(flagged.filter(~outlier).drop("price_outlier", "mileage_outlier"), "listings_without_outliers")
+    return flagged.select("row_id", "price_outlier", "mileage_outlier", outlier.alias("outlier"))
 
 
 MODEL_IQR_OUTLIERS_SQL = q.with_clean(
@@ -135,7 +131,7 @@ SELECT row_id, price_outlier, mileage_outlier, price_outlier OR mileage_outlier
 
 def enrich_segments(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Cleaned listings with their vehicle segment (one row per match)."""
-    clean = clean_listings_all_fuels(spark, data_dir).select("row_id", "brand", "model")
+    clean = all_fuels_listings(spark, data_dir).select("row_id", "brand", "model")
     return enrich(clean, read_segments(spark, data_dir), strict=strict).select("row_id", "brand", "model", "segment")
 
 
@@ -147,7 +143,7 @@ LEFT JOIN segments s ON c.brand IS NOT DISTINCT FROM s.brand AND c.model IS NOT
 
 def segment_lookup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with several segments, error labels and listing keys the lookup lacks."""
-    clean = clean_listings_all_fuels(spark, data_dir)
+    clean = all_fuels_listings(spark, data_dir)
     return segment_lookup_report(clean, read_segments(spark, data_dir))
 
 

@@ -22,6 +22,7 @@ from kerbside.config import (
 from kerbside.functions import sqltext as _q
 from kerbside.functions.columns import first_token_number, registration_month, to_integer, to_number
 from kerbside.operators.dedupe import dedupe
+from kerbside.operators.features import feature_roles
 from kerbside.operators.filters import drop_incomplete, filter_categories, filter_contains, filter_first_seen
 from kerbside.operators.normalise import (
     add_age,
@@ -41,7 +42,9 @@ from kerbside.operators.repair import (
     recover_placeholder,
 )
 from kerbside.operators.split import holdout_split, stratified_split
-from kerbside.sources.tables import read_listings, write_table
+from kerbside.session import checkpoint
+from kerbside.sources.published import publish
+from kerbside.sources.tables import read_listings
 
 CLEAN_COLUMNS = (
     "row_id",
@@ -279,14 +282,33 @@ def drop_all_recipe(raw: DataFrame, cap: float = 25.0) -> DataFrame:
 # ---- jobs over a data folder -------------------------------------------------
 
 
-def clean_listings_all_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_fuels_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings of all fuels, for other jobs to build on."""
     return all_fuels_recipe(read_listings(spark, data_dir))
 
 
-def split_listings_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned listings with their split, for other jobs to build on."""
     return train_test_recipe(read_listings(spark, data_dir))
 
 
+def clean_listings_all_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all fuels and publish the table ``clean_listings``."""
+    return publish(all_fuels_listings(spark, data_dir), "clean_listings")
+
+
+def split_listings_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all fuels and split 80/20 by model. Published are ``train_listings``,
+    ``test_listings`` and ``feature_columns`` (column_name, role)."""
+    split = checkpoint(train_test_listings(spark, data_dir))
+    for part in ("train", "test"):
+        publish(split.filter(F.col("split") == part).drop("split"), f"{part}_listings")
+    roles = zip(("numeric", "categorical"), feature_roles(split.drop("split"), label="price_in_euro", drop=("row_id",)))
+    columns = [(c, role) for role, names in roles for c in names]
+    publish(spark.createDataFrame(columns, "column_name string, role string"), "feature_columns")
+    return split
+
+
 def clean_listings_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_recipe(read_listings(spark, data_dir))
 
@@ -315,26 +337,6 @@ def clean_listings_drop_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_all_recipe(read_listings(spark, data_dir))
 
 
-def write_clean_table(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Clean all fuels and write the clean table."""
-    return write_table(clean_listings_all_fuels(spark, data_dir), out_path)
-
-
-def write_train_test_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the training and test rows as two tables and report the numeric
-    and categorical feature columns."""
-    import os
-
-    from kerbside.operators.features import feature_roles
-
-    split = split_listings_train_test(spark, data_dir).persist()
-    train_path = write_table(split.filter(F.col("split") == "train").drop("split"), os.path.join(out_dir, "train"))
-    test_path = write_table(split.filter(F.col("split") == "test").drop("split"), os.path.join(out_dir, "test"))
-    numeric, categorical = feature_roles(split.drop("split"), label="price_in_euro", drop=("row_id",))
-    split.unpersist()
-    return {"train": train_path, "test": test_path, "numeric": numeric, "categorical": categorical}
-
-
 # ---- reference SQL ------------------------------------------------------------
 
 

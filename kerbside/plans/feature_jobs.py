@@ -15,15 +15,16 @@ from kerbside.operators.split import assign_folds
 from kerbside.plans.cleaning import (
     CLEAN_LISTINGS_COMPLETE_CASES_SQL,
     clean_listings_complete_cases,
-    split_listings_train_test,
+    train_test_listings,
 )
 from kerbside.session import checkpoint
+from kerbside.sources.published import publish
 
 CHAIN_TARGETS = ("fuel_consumption_l_100km", "power_ps", "electric_range")
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_listings_train_test(spark, data_dir).persist()
+    return train_test_listings(spark, data_dir).persist()
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -92,12 +93,13 @@ def _chain_ctes() -> str:
     return ", " + ",\n".join(parts) + "\n"
 
 
-def context_impute_chain(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+def context_impute_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption, then power, then electric range filled from training-set
-    context lookups; the nine lookups can be saved with the model."""
+    context lookups. The nine lookups, three levels for each target, are
+    published as ``context_lookup_<target>``."""
     filled, chain = I.fit_transform_chain(_split(spark, data_dir), CHAIN_TARGETS)
-    if save_to:
-        chain.save(save_to)
+    for model in chain.models:
+        publish(model.maps, f"context_lookup_{model.target}")
     return filled.select("row_id", "split", *CHAIN_TARGETS)
 
 

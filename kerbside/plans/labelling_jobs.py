@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.config import SEGMENTS
 from kerbside.models.segment_classifier import SegmentClassifier, describe_pairs, pair_key
 from kerbside.operators.labelling import label_distinct_keys, power_segment_classifier
-from kerbside.plans.cleaning import clean_listings_all_fuels
+from kerbside.plans.cleaning import all_fuels_listings
 from kerbside.session import checkpoint
 from kerbside.sources.published import publish, publish_csv
 from kerbside.sources.tables import read_segments
@@ -63,7 +63,7 @@ def segment_lookup(listings: DataFrame, segments: DataFrame) -> DataFrame:
 def complete_segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """A segment for every brand and model of the cleaned listings, also
     published as CSV (``segment_lookup``: brand, model, segment)."""
-    clean = clean_listings_all_fuels(spark, data_dir)
+    clean = all_fuels_listings(spark, data_dir)
     names = clean.groupBy("brand", "model").agg(F.count(F.lit(1)).alias("n_listings"))
     keyed = names.withColumns({"brand_key": pair_key("brand"), "model_key": pair_key("model")})
     lookup = _with_pairs(keyed, segment_lookup(clean, read_segments(spark, data_dir)))
@@ -76,7 +76,7 @@ def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned listing with the segment of its brand and model; each
     distinct pair is classified once, and the lookup is published as CSV."""
     lookup = complete_segment_lookup(spark, data_dir)
-    clean = clean_listings_all_fuels(spark, data_dir).select("row_id", "brand", "model")
+    clean = all_fuels_listings(spark, data_dir).select("row_id", "brand", "model")
     labels = lookup.select(F.col("brand").alias("b"), F.col("model").alias("m"), "segment", "source")
     found = clean.join(labels, F.col("brand").eqNullSafe(F.col("b")) & F.col("model").eqNullSafe(F.col("m")), "left")
     return found.select("row_id", "brand", "model", "segment", "source")
@@ -85,7 +85,7 @@ def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_power_segments(spark: SparkSession, data_dir: str, classifier=None) -> DataFrame:
     """Every cleaned listing with a power-aware segment of its (model,
     power_ps) pair, each pair classified once; 'unknown' when unmatched."""
-    clean = clean_listings_all_fuels(spark, data_dir).select("row_id", "model", "power_ps")
+    clean = all_fuels_listings(spark, data_dir).select("row_id", "model", "power_ps")
     prior = read_segments(spark, data_dir).groupBy("model").agg(F.collect_set("segment").alias("prior"))
     out = label_distinct_keys(clean, ["model", "power_ps"], classifier or power_segment_classifier(), prior, "power_segment", default="unknown", context_keys=["model"])
     return out.select("row_id", "model", "power_ps", "power_segment", "label_error")

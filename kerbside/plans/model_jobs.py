@@ -21,6 +21,7 @@ from kerbside.models.elimination import eliminate, product_sums
 from kerbside.models.linear import fit_least_squares
 from kerbside.operators import encode as E
 from kerbside.operators.enrich import segment_of_listing
+from kerbside.operators.filters import filter_values
 from kerbside.operators.impute import fit_transform_chain
 from kerbside.operators.normalise import add_age, price_band_index, price_band_label
 from kerbside.operators.repair import drop_group_outliers, global_fence, recover_placeholder
@@ -28,7 +29,7 @@ from kerbside.operators.split import assign_folds, holdout_split
 from kerbside.plans.cleaning import (
     clean_listings_for_imputation,
     minimal_recipe,
-    split_listings_train_test,
+    train_test_listings,
 )
 from kerbside.plans.feature_jobs import CHAIN_TARGETS, filled_and_scaled
 from kerbside.session import checkpoint, ensure_checkpoint_dir, ship_package
@@ -52,7 +53,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 def _scaled_features(spark: SparkSession, data_dir: str, impute_context: bool = False) -> DataFrame:
     """Listings with their split, filled features and scaled numeric ones."""
-    split = split_listings_train_test(spark, data_dir)
+    split = train_test_listings(spark, data_dir)
     if impute_context:
         split, _ = fit_transform_chain(split, CHAIN_TARGETS)
     return checkpoint(filled_and_scaled(checkpoint(split))[0])
@@ -132,7 +133,7 @@ def repair_training_consumption(spark: SparkSession, data_dir: str) -> DataFrame
     df = holdout_split(df, 0.2).filter(F.col("split") == "train").drop("split")
     df = recover_placeholder(df)
     df = df.drop("fuel_consumption_g_km", "power_kw", "registration_month", "offer_description", "year")
-    df = df.filter(F.col("power_ps").isNotNull() & (F.col("power_ps") != 0))
+    df = filter_values(df, F.col("power_ps") != 0)
     df = df.withColumn("fuel_consumption_l_100km", F.coalesce(F.col("fuel_consumption_l_100km"), F.lit(0.0)))
     df = checkpoint(df)
     df = global_fence(df, "fuel_consumption_l_100km", 0.15, 0.85, 1.5, upper=25.0)

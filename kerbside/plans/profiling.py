@@ -9,7 +9,7 @@ from kerbside.config import BUSINESS_COLUMNS, NUMERIC_FEATURES, UNIT_CITY, UNIT_
 from kerbside.functions import sqltext as q
 from kerbside.operators import profile as P
 from kerbside.operators.split import assign_folds as folds_of, holdout_split as holdout_of, sample_n
-from kerbside.plans.cleaning import clean_listings_all_fuels, split_listings_train_test
+from kerbside.plans.cleaning import all_fuels_listings, train_test_listings
 from kerbside.sources.tables import read_listings
 
 MILEAGE_BAND_KM = 25_000
@@ -63,7 +63,7 @@ VALUE_COUNTS_SQL = (
 
 def models_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct models, rows and the commonest model per brand."""
-    return P.distinct_per_group(clean_listings_all_fuels(spark, data_dir), "brand", "model")
+    return P.distinct_per_group(all_fuels_listings(spark, data_dir), "brand", "model")
 
 
 MODELS_PER_BRAND_SQL = q.with_clean(
@@ -76,7 +76,7 @@ FROM bm GROUP BY brand"""
 
 def price_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price minimum, maximum and mean by brand and by (year, fuel)."""
-    return P.group_price_stats(clean_listings_all_fuels(spark, data_dir))
+    return P.group_price_stats(all_fuels_listings(spark, data_dir))
 
 
 PRICE_STATS_BY_GROUP_SQL = q.with_clean(
@@ -91,7 +91,7 @@ FROM clean GROUP BY year, fuel_type"""
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes, quartiles and IQR per numeric column."""
-    return P.describe(clean_listings_all_fuels(spark, data_dir), DESCRIBE_COLUMNS)
+    return P.describe(all_fuels_listings(spark, data_dir), DESCRIBE_COLUMNS)
 
 
 DESCRIBE_NUMERIC_SQL = q.with_clean(
@@ -139,7 +139,7 @@ FROM (SELECT brand, model, {q.key('brand')} AS bk, {q.key('model')} AS mk FROM l
 
 def low_mileage_share(spark: SparkSession, data_dir: str, limit_km: float = 100000) -> DataFrame:
     """Per fuel type, the share of cleaned listings with at most 100,000 km."""
-    df = clean_listings_all_fuels(spark, data_dir)
+    df = all_fuels_listings(spark, data_dir)
     return P.conditional_share(df, "fuel_type", F.col("mileage_in_km") <= limit_km)
 
 
@@ -151,7 +151,7 @@ LOW_MILEAGE_SHARE_SQL = q.with_clean(
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise Pearson correlations of the cleaned numeric columns."""
-    return P.correlation_matrix(clean_listings_all_fuels(spark, data_dir), CORRELATION_COLUMNS)
+    return P.correlation_matrix(all_fuels_listings(spark, data_dir), CORRELATION_COLUMNS)
 
 
 def _corr_sql() -> str:
@@ -171,7 +171,7 @@ CORRELATION_MATRIX_SQL = q.with_clean(_corr_sql())
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width price histogram with 50 bins, empty bins included."""
-    return P.histogram(clean_listings_all_fuels(spark, data_dir), "price_in_euro", bins)
+    return P.histogram(all_fuels_listings(spark, data_dir), "price_in_euro", bins)
 
 
 PRICE_HISTOGRAM_SQL = q.with_clean(
@@ -189,7 +189,7 @@ def listings_price_by_mileage_band(spark: SparkSession, data_dir: str) -> DataFr
     """Price quartiles per brand, model and mileage band: a depreciation curve
     for every model. Bands are 25,000 km wide and include their upper edge."""
     band = F.greatest(F.ceil(F.col("mileage_in_km") / MILEAGE_BAND_KM), F.lit(1)) * F.lit(float(MILEAGE_BAND_KM))
-    rows = clean_listings_all_fuels(spark, data_dir).where("price_in_euro IS NOT NULL AND mileage_in_km IS NOT NULL")
+    rows = all_fuels_listings(spark, data_dir).where("price_in_euro IS NOT NULL AND mileage_in_km IS NOT NULL")
     stats = rows.groupBy("brand", "model", band.alias("mileage_up_to")).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("price_in_euro", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
     )
@@ -207,7 +207,7 @@ FROM clean WHERE price_in_euro IS NOT NULL AND mileage_in_km IS NOT NULL GROUP B
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of price per fuel type."""
-    return P.box_stats(clean_listings_all_fuels(spark, data_dir), "fuel_type", "price_in_euro")
+    return P.box_stats(all_fuels_listings(spark, data_dir), "fuel_type", "price_in_euro")
 
 
 PRICE_BOX_STATS_SQL = q.with_clean(
@@ -223,7 +223,7 @@ FROM s JOIN w ON s.fuel_type IS NOT DISTINCT FROM w.fuel_type"""
 
 def consumption_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of positive consumption (Scott's bandwidth)."""
-    return P.kernel_density(clean_listings_all_fuels(spark, data_dir), "fuel_consumption_l_100km", points)
+    return P.kernel_density(all_fuels_listings(spark, data_dir), "fuel_consumption_l_100km", points)
 
 
 CONSUMPTION_DENSITY_SQL = q.with_clean(
@@ -238,7 +238,7 @@ FROM g, v GROUP BY point, gx, n, h"""
 
 def consumption_trend_line(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Least-squares line of consumption on power on a 100-point grid."""
-    return P.trend_line(clean_listings_all_fuels(spark, data_dir), "power_ps", "fuel_consumption_l_100km", points)
+    return P.trend_line(all_fuels_listings(spark, data_dir), "power_ps", "fuel_consumption_l_100km", points)
 
 
 CONSUMPTION_TREND_LINE_SQL = q.with_clean(
@@ -252,7 +252,7 @@ SELECT point::INTEGER AS point, x, intercept + slope * x AS fitted, slope, inter
 
 def top_consumption_rows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The 20 highest and the 20 lowest consumption listings."""
-    df = clean_listings_all_fuels(spark, data_dir)
+    df = all_fuels_listings(spark, data_dir)
     cols = ["rank", "row_id", "fuel_consumption_l_100km", "brand", "model", "fuel_type"]
     high = P.top_rows(df, "fuel_consumption_l_100km", k, True).select(F.lit("high").alias("end"), *cols)
     low = P.top_rows(df, "fuel_consumption_l_100km", k, False).select(F.lit("low").alias("end"), *cols)
@@ -271,7 +271,7 @@ SELECT 'low', rank::INTEGER, row_id, fuel_consumption_l_100km, brand, model, fue
 
 def extreme_consumption_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings at the maximum or the smallest positive consumption."""
-    df = clean_listings_all_fuels(spark, data_dir).persist()
+    df = all_fuels_listings(spark, data_dir).persist()
     out = P.extreme_rows(df, "fuel_consumption_l_100km")
     return out.select("which", "row_id", "fuel_consumption_l_100km", "brand", "model")
 
@@ -287,7 +287,7 @@ WHERE fuel_consumption_l_100km = (SELECT min(fuel_consumption_l_100km) FROM clea
 
 def top_brand_year_trend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Mean price by year for the five brands with most cleaned listings."""
-    out = P.top_group_trend(clean_listings_all_fuels(spark, data_dir), "brand", "year", "price_in_euro", k)
+    out = P.top_group_trend(all_fuels_listings(spark, data_dir), "brand", "year", "price_in_euro", k)
     return out.select("brand", "year", "brand_rank", "n", "mean_price")
 
 
@@ -302,7 +302,7 @@ GROUP BY c.brand, c.year, tb.brand_rank"""
 
 def every_nth_row(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
     """Every fifth cleaned listing by price (then row_id), from the cheapest."""
-    df = clean_listings_all_fuels(spark, data_dir).filter(F.col("price_in_euro").isNotNull())
+    df = all_fuels_listings(spark, data_dir).filter(F.col("price_in_euro").isNotNull())
     pos = P.global_positions(df.select("row_id", "price_in_euro", "model"), ["price_in_euro", "row_id"])
     return pos.filter((F.col("position") - 1) % step == 0).select("position", "row_id", "price_in_euro", "model")
 
@@ -316,7 +316,7 @@ EVERY_NTH_ROW_SQL = q.with_clean(
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Reproducible 80/20 split of cleaned listings with an exact test size."""
-    return holdout_of(clean_listings_all_fuels(spark, data_dir).select("row_id"), 0.2, seed)
+    return holdout_of(all_fuels_listings(spark, data_dir).select("row_id"), 0.2, seed)
 
 
 HOLDOUT_SPLIT_SQL = q.with_clean(
@@ -327,7 +327,7 @@ HOLDOUT_SPLIT_SQL = q.with_clean(
 
 def sample_listings(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Exactly 10,000 cleaned listings drawn reproducibly without replacement."""
-    df = clean_listings_all_fuels(spark, data_dir).select("row_id", "price_in_euro", "model")
+    df = all_fuels_listings(spark, data_dir).select("row_id", "price_in_euro", "model")
     return sample_n(df, n, seed).select("draw", "row_id", "price_in_euro", "model")
 
 
@@ -340,7 +340,7 @@ WHERE draw <= 10000"""
 
 def assign_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five near-equal reproducible folds of the training listings."""
-    train = split_listings_train_test(spark, data_dir).filter(F.col("split") == "train").select("row_id")
+    train = train_test_listings(spark, data_dir).filter(F.col("split") == "train").select("row_id")
     return folds_of(train, k, seed)
 
 

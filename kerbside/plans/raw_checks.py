@@ -4,8 +4,6 @@ that states its result over the ``listings`` table."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,39 +18,30 @@ from kerbside.operators.normalise import (
     split_range_column as range_split,
 )
 from kerbside.operators.repair import flag_placeholder
-from kerbside.sources.tables import read_listings, write_table
+from kerbside.sources.published import publish
+from kerbside.sources.tables import read_listings
 
 ALL_RAW = "row_id, " + q.BUSINESS + ", scraped_at"
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw listings under the fixed all-text schema, unchanged."""
-    return read_listings(spark, data_dir)
-
-
-def land_raw_table(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Read the raw listings under the fixed schema and write the raw table."""
-    return write_table(ingest_listings(spark, data_dir), out_path)
+    """Raw listings under the fixed all-text schema, unchanged; published as
+    ``raw_listings``."""
+    return publish(read_listings(spark, data_dir), "raw_listings")
 
 
 INGEST_LISTINGS_SQL = f"SELECT {ALL_RAW} FROM listings"
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing: year_ok, fuel_ok, price_ok and valid."""
-    return validation_flags(read_listings(spark, data_dir))
-
-
-def quarantine_invalid(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the invalid rows, unchanged, to a quarantine table and the valid
-    rows beside them; return the counts of each."""
+    """Per listing: year_ok, fuel_ok, price_ok and valid. Invalid listings are
+    published, unchanged, as ``quarantined_listings``, and the number of valid
+    and invalid ones as ``validation_counts``."""
     raw = read_listings(spark, data_dir)
-    valid, invalid = split_valid(raw)
-    write_table(invalid, os.path.join(out_dir, "quarantine"))
-    write_table(valid, os.path.join(out_dir, "valid"))
-    counts = validation_flags(raw).groupBy("valid").count().collect()
-    by = {r["valid"]: r["count"] for r in counts}
-    return {"valid": by.get(True, 0), "invalid": by.get(False, 0)}
+    publish(split_valid(raw)[1], "quarantined_listings")
+    flags = validation_flags(raw)
+    publish(flags.groupBy("valid").agg(F.count(F.lit(1)).alias("n")), "validation_counts")
+    return flags
 
 
 VALIDATE_LISTINGS_SQL = f"""

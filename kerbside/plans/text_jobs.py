@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import sqltext as q
 from kerbside.operators import text as T
-from kerbside.plans.cleaning import clean_listings_all_fuels
+from kerbside.plans.cleaning import all_fuels_listings
 from kerbside.sources.tables import read_keywords, read_listings, read_stop_words
 
 
@@ -66,7 +66,7 @@ FROM keywords WHERE category IS NOT NULL GROUP BY category
 
 def keyword_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 equipment features beside every cleaned listing, without the text."""
-    clean = clean_listings_all_fuels(spark, data_dir).select("row_id")
+    clean = all_fuels_listings(spark, data_dir).select("row_id")
     raw = read_listings(spark, data_dir).select("row_id", "offer_description")
     rows = raw.join(clean, "row_id", "left_semi")
     flags = T.keyword_flags(rows, read_keywords(spark, data_dir))

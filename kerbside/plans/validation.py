@@ -16,7 +16,7 @@ from kerbside.functions import sqltext as q
 from kerbside.functions.metrics import regression_aggs
 from kerbside.functions.ranking import exact_percentiles, row_id_chunk
 from kerbside.operators.split import assign_folds
-from kerbside.plans.cleaning import clean_listings_all_fuels, split_listings_train_test
+from kerbside.plans.cleaning import all_fuels_listings, train_test_listings
 from kerbside.plans.profiling import folds_sql
 from kerbside.session import checkpoint
 from kerbside.sources.tables import read_listings
@@ -44,7 +44,7 @@ def out_of_fold_group_means(df: DataFrame, key: str = "model", label: str = LABE
 
 
 def _priced_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = split_listings_train_test(spark, data_dir)
+    split = train_test_listings(spark, data_dir)
     return split.filter((F.col("split") == "train") & F.col(LABEL).isNotNull())
 
 
@@ -108,7 +108,7 @@ def approx_model_price_quartiles(spark: SparkSession, data_dir: str, accuracy: i
     """Approximate price quartiles and fences per (brand, model). A quantile
     sketch per group keeps memory bounded for groups of any size; its rank
     error is at most 1/accuracy of the group."""
-    clean = clean_listings_all_fuels(spark, data_dir)
+    clean = all_fuels_listings(spark, data_dir)
     rows = clean.filter(F.col(LABEL).isNotNull() & F.col("brand").isNotNull() & F.col("model").isNotNull())
     agg = rows.groupBy("brand", "model").agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.percentile_approx(LABEL, [0.25, 0.5, 0.75], accuracy).alias("__q")

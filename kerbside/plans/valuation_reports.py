@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbside.functions import sqltext as q
 from kerbside.operators import valuations as V
 from kerbside.operators.enrich import segment_of_listing
-from kerbside.sources.tables import read_listings, read_segments, read_valuations, write_table
+from kerbside.sources.published import publish
+from kerbside.sources.tables import read_listings, read_segments, read_valuations
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,24 +79,18 @@ SELECT run_name, ['<20k', '20k-40k', '40k-60k', '60k-100k', '>100k'][bi + 1] AS
 
 def residual_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and segment: mean residual, mean absolute residual and the
-    share of over-estimates."""
-    s = _scored_with_segment(spark, data_dir)
+    share of over-estimates. Each valuation with its true price, residual, fuel,
+    brand, model and segment is published as ``valuation_residuals``."""
+    columns = ["valuation_id", "run_name", F.col("y").alias("y_true"), F.col("p").alias("y_pred"), "residual", F.col("fuel_type").alias("fuel"), "brand", "model", "segment"]
+    s = publish(_scored_with_segment(spark, data_dir).select(*columns), "valuation_residuals")
     return s.groupBy("run_name", "segment").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.avg("residual").alias("mean_residual"),
         F.avg(F.abs("residual")).alias("mean_abs_residual"),
-        (F.lit(100.0) * F.count_if(F.col("p") > F.col("y")) / F.count(F.lit(1))).alias("share_over"),
+        (F.lit(100.0) * F.count_if(F.col("y_pred") > F.col("y_true")) / F.count(F.lit(1))).alias("share_over"),
     )
 
 
-def write_residual_table(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    """Write the per-valuation table of actual, prediction, residual, fuel,
-    brand, model and segment."""
-    s = _scored_with_segment(spark, data_dir)
-    table = s.select("valuation_id", "run_name", F.col("y").alias("y_true"), F.col("p").alias("y_pred"), "residual", F.col("fuel_type").alias("fuel"), "brand", "model", "segment")
-    return write_table(table, out_path)
-
-
 RESIDUAL_BIAS_SQL = (
     SCORED_SQL
     + """SELECT run_name, segment, count(*)::BIGINT AS n, avg(residual) AS mean_residual, avg(abs(residual)) AS mean_abs_residual,

@@ -9,8 +9,6 @@ from kerbside.sources.tables import (
     read_stop_words,
     read_table,
     read_valuations,
-    write_csv,
-    write_table,
 )
 
 __all__ = [
@@ -22,6 +20,4 @@ __all__ = [
     "read_stop_words",
     "read_table",
     "read_valuations",
-    "write_csv",
-    "write_table",
 ]

@@ -132,18 +132,3 @@ def read_keywords_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
         F.col(f"`{c[1]}`").try_cast("bigint").alias("occurrences"),
         F.col(f"`{c[2]}`").alias("category"),
     )
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write a DataFrame as Parquet and return the path."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a DataFrame as comma-separated text with a header."""
-    df.write.mode(mode).option("header", True).csv(path)
-    return path
