@@ -76,6 +76,27 @@ def with_positions(
     )
 
 
+def with_previous(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], values: list[str], chunk: Column, prefix: str = "previous_"
+) -> DataFrame:
+    """Add ``previous_<value>`` columns: the values of the row before, within the
+    group and in ``order_cols`` order; null on a group's first row.
+
+    ``chunk`` must be non-decreasing in ``order_cols`` within a group. Inside a
+    chunk the row before is looked up directly; across the border it is the last
+    row of the group's chunk before, taken from a table of chunks."""
+    chunked = df.withColumn("__chunk", chunk)
+    keys = [*group_cols, "__chunk"]
+    row = F.struct(*values)
+    last = chunked.groupBy(*keys).agg(F.max_by(row, F.struct(*order_cols)).alias("__last"))
+    before = last.withColumn("__before", F.lag("__last").over(Window.partitionBy(*group_cols).orderBy("__chunk")))
+    before = before.where(F.col("__before").isNotNull()).select(*(F.col(k).alias(f"__b_{k}") for k in keys), "__before")
+    own = chunked.withColumn("__own", F.lag(row).over(Window.partitionBy(*keys).orderBy(*order_cols)))
+    found = own.join(before, [F.col(k).eqNullSafe(F.col(f"__b_{k}")) for k in keys], "left")
+    previous = F.coalesce("__own", "__before")
+    return found.select(*df.columns, *(previous[v].alias(f"{prefix}{v}") for v in values))
+
+
 def exact_percentiles(df: DataFrame, group: str, value: str, shares: dict[str, float], chunk: Column, weight: str | None = None) -> DataFrame:
     """One row per group with an exact, interpolated percentile of the non-null
     values for each name and share; no task holds all values of a group.

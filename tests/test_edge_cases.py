@@ -290,3 +290,21 @@ def test_exact_percentiles_of_tied_and_spread_values(spark):
     assert set(got) == set(groups)
     for g, vs in groups.items():
         assert np.allclose([got[g]["low"], got[g]["mid"], got[g]["high"]], np.quantile(vs, [0.05, 0.5, 0.99]))
+
+
+def test_an_offer_with_very_many_captures_is_followed_across_days(spark):
+    """A third of all captures show one offer, whose price changes at every
+    other capture; days border on each other in the middle of a price."""
+    from kerbside.functions.ranking import with_previous
+
+    rows = [("hot", i, float(i // 2 % 3)) for i in range(500)] + [(f"o{i % 300}", i, 1.0) for i in range(1000)] + [(None, 7, 1.0), (None, 9, 2.0)]
+    df = spark.createDataFrame(rows, "offer string, at int, price double").repartition(5)
+    found = with_previous(df, ["offer"], ["at"], ["at", "price"], F.floor(F.col("at") / 7)).collect()
+    assert len(found) == len(rows)
+    per_offer = {}
+    for offer, at, price in sorted(rows, key=lambda r: r[1]):
+        per_offer.setdefault(offer, []).append((at, price))
+    for r in found:
+        own = per_offer[r["offer"]]
+        place = own.index((r["at"], r["price"]))
+        assert (r["previous_at"], r["previous_price"]) == (own[place - 1] if place else (None, None))
