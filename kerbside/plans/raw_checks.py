@@ -18,6 +18,7 @@ from kerbside.operators.normalise import (
     split_range_column as range_split,
 )
 from kerbside.operators.repair import flag_placeholder
+from kerbside.sources.csv_files import read_listings_csv
 from kerbside.sources.published import publish
 from kerbside.sources.tables import read_listings
 
@@ -30,6 +31,12 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(read_listings(spark, data_dir), "raw_listings")
 
 
+def load_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Listings from the comma-separated files that crawls deliver, as text;
+    published as ``raw_listings_from_csv``."""
+    return publish(read_listings_csv(spark, path), "raw_listings_from_csv")
+
+
 INGEST_LISTINGS_SQL = f"SELECT {ALL_RAW} FROM listings"
 
 

@@ -95,34 +95,6 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 
 
-def read_listings_csv(
-    spark: SparkSession, path: str, index_column: str = "_c0", sep: str = ","
-) -> DataFrame:
-    """Read a comma-separated listings export with a header row.
-
-    Every column is read as text. The saved file index (an unnamed first
-    column in pandas exports) becomes ``row_id``; empty fields become null.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    first = raw.columns[0]
-    idx = index_column if index_column in raw.columns else first
-    cols = [F.col(f"`{idx}`").try_cast("bigint").alias("row_id")]
-    for c in BUSINESS_COLUMNS:
-        cols.append(F.col(c).cast("string").alias(c) if c in raw.columns else F.lit(None).cast("string").alias(c))
-    if "scraped_at" in raw.columns:
-        cols.append(F.col("scraped_at").try_cast("timestamp").alias("scraped_at"))
-    else:
-        cols.append(F.lit(None).cast("timestamp").alias("scraped_at"))
-    return raw.select(*cols)
-
-
 def read_keywords_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read the semicolon-separated keyword list (keyword; count; category)."""
     raw = spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
