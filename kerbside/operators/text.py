@@ -1,10 +1,13 @@
 """Text features of offer descriptions: normalised text, frequent terms and
-equipment keyword flags. All matching runs as built-in regular expressions
-and string functions inside the JVM."""
+equipment keyword flags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pandas as pd
+from ahocorasick import Automaton
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import clean_text
@@ -13,8 +16,8 @@ from kerbside.functions.sizing import broadcast_if_small
 # A term: a run of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# Most keywords a flag table is built from; each becomes one substring test.
-MAX_KEYWORDS = 10_000
+# Keywords that are looked for at the same time; their table goes to every task.
+KEYWORDS_PER_PASS = 100_000
 
 
 def clean_descriptions(df: DataFrame, col: str = "offer_description") -> DataFrame:
@@ -51,34 +54,39 @@ def keyword_lookup(keywords: DataFrame) -> DataFrame:
     ).select("category", "keywords", F.size("keywords").cast("int").alias("n_keywords"), "total_occurrences")
 
 
-def category_keywords(keywords: DataFrame, max_keywords: int = MAX_KEYWORDS) -> dict[str, list[str]]:
-    """Lower-cased keywords per category, read once from the (size-checked)
-    keyword table."""
-    kw = keywords.filter(F.col("category").isNotNull() & F.col("keyword").isNotNull())
-    rows = kw.select("category", F.lower("keyword").alias("kw")).distinct().limit(max_keywords + 1).collect()
-    if len(rows) > max_keywords:
-        raise ValueError(f"keyword table exceeds {max_keywords} keywords")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["category"], []).append(r["kw"])
-    all_categories = [r["category"] for r in keywords.filter(F.col("category").isNotNull()).select("category").distinct().collect()]
-    for c in all_categories:
-        out.setdefault(c, [])
-    return {c: sorted(v) for c, v in sorted(out.items())}
+def _matcher(words: dict[str, list[str]]) -> Callable[[Column], Column]:
+    """Function from a text column to the categories whose keywords it holds.
+    All keywords are looked for in one pass over the text."""
+
+    @F.pandas_udf("array<string>")
+    def found(texts: pd.Series) -> pd.Series:
+        automaton = Automaton()
+        for word, categories in words.items():
+            automaton.add_word(word, categories)
+        automaton.make_automaton()
+        return pd.Series([sorted({c for _, hit in automaton.iter(t) for c in hit}) if t else [] for t in texts], dtype=object)
+
+    return found
 
 
 def keyword_flags(df: DataFrame, keywords: DataFrame, col: str = "offer_description") -> DataFrame:
-    """One row per (listing, category): present when any keyword of the
-    category is a substring of the lower-cased description. The flags of all
-    categories are computed in one projection, then unpivoted."""
-    cats = category_keywords(keywords)
-    text = F.lower(F.col(col))
-    structs = []
-    for cat, kws in cats.items():
-        hit = F.lit(False)
-        for kw in kws:
-            hit = hit | text.contains(kw)
-        structs.append(F.struct(F.lit(cat).alias("category"), F.coalesce(hit, F.lit(False)).alias("present")))
-    if not structs:
-        return df.sparkSession.createDataFrame([], "row_id bigint, category string, present boolean")
-    return df.select("row_id", F.inline(F.array(*structs)))
+    """One row per (listing, category): present when any keyword of the category
+    is a substring of the description, whatever the case of either. There may be
+    any number of keywords; each pass over the texts looks for KEYWORDS_PER_PASS
+    of them. An empty keyword is in every text that isn't empty."""
+    kw = keywords.filter(F.col("category").isNotNull())
+    categories = sorted(r["category"] for r in kw.select("category").distinct().collect())
+    words = kw.filter(F.col("keyword").isNotNull()).groupBy(F.lower("keyword").alias("word")).agg(F.collect_set("category").alias("categories"))
+    n_passes = words.count() // KEYWORDS_PER_PASS + 1
+    text, found = F.lower(F.col(col)), []
+    for i in range(n_passes):
+        part = {r["word"]: r["categories"] for r in words.where(F.pmod(F.xxhash64("word"), F.lit(n_passes)) == i).collect()}
+        everywhere = part.pop("", [])
+        if part:
+            found.append(_matcher(part)(text))
+        if everywhere:
+            found.append(F.when(text != "", F.array(*map(F.lit, everywhere))).otherwise(F.array().cast("array<string>")))
+    present = F.flatten(F.array(*found)) if found else F.array().cast("array<string>")
+    matched = df.select("row_id", present.alias("__found"))
+    each = F.transform(F.array(*map(F.lit, categories)).cast("array<string>"), lambda c: F.struct(c.alias("category"), F.array_contains("__found", c).alias("present")))
+    return matched.select("row_id", F.inline(each))

@@ -308,3 +308,15 @@ def test_an_offer_with_very_many_captures_is_followed_across_days(spark):
         own = per_offer[r["offer"]]
         place = own.index((r["at"], r["price"]))
         assert (r["previous_at"], r["previous_price"]) == (own[place - 1] if place else (None, None))
+
+
+def test_any_number_of_keywords(spark, monkeypatch):
+    """50,000 keywords, in one pass and in several, some of them part of others."""
+    words = [(f"k{i}x", f"c{i % 3}") for i in range(50_000)] + [("K7", "c1"), ("aa", "c2"), (None, "c3"), ("aa", None), ("", "c4")]
+    keywords = spark.createDataFrame(words, "keyword string, category string")
+    texts = ["say k49999X!", "xk7", "aAa", "none", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row_id long, offer_description string")
+    want = {(i, c): bool(t) and any(w is not None and w.lower() in t.lower() for w, own in words if own == c) for i, t in enumerate(texts) for c in ("c0", "c1", "c2", "c3", "c4")}
+    for size in (100_000, 9_000):
+        monkeypatch.setattr(T, "KEYWORDS_PER_PASS", size)
+        assert {(r["row_id"], r["category"]): r["present"] for r in T.keyword_flags(rows, keywords).collect()} == want
