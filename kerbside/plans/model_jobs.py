@@ -302,22 +302,29 @@ def _mlp_fit(spark: SparkSession, data_dir: str, hidden, max_epochs: int):
 
 
 def mlp_price(spark: SparkSession, data_dir: str, hidden=(100,), max_epochs: int = 500) -> DataFrame:
-    """ReLU network (Adam, L2 1e-4, batch 200, early stopping after 20
-    epochs without gain on a 10% validation share): test predictions."""
+    """ReLU network (Adam, L2 1e-4, batch 200, early stopping after 20 epochs
+    without gain on a tenth of the rows): test predictions. The loss curve is
+    published as ``network_loss_curve``."""
     scaled, model = _mlp_fit(spark, data_dir, hidden, max_epochs)
-    test = scaled.filter(F.col("split") == "test").select("row_id", LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    publish(_loss_curve(spark, model), "network_loss_curve")
+    test = scaled.filter(F.col("split") == "test")
     return model.transform(test).select("row_id", F.col(LABEL).alias("actual"), "prediction")
 
 
-def mlp_loss_curve(spark: SparkSession, data_dir: str, hidden=(100,), max_epochs: int = 500) -> DataFrame:
-    """Training and validation loss per epoch of the network."""
-    _, model = _mlp_fit(spark, data_dir, hidden, max_epochs)
-    return model.loss_table(spark)
+def _loss_curve(spark: SparkSession, model) -> DataFrame:
+    rows = [(*c, c[0] == model.best_epoch) for c in model.loss_curve]
+    return spark.createDataFrame(rows, "epoch int, training_loss double, validation_r2 double, is_best boolean")
+
+
+def network_loss_curve(spark: SparkSession, data_dir: str, hidden=(100,), max_epochs: int = 500) -> DataFrame:
+    """Per epoch of the network's training: the loss, and R squared on the rows
+    held back."""
+    return _loss_curve(spark, _mlp_fit(spark, data_dir, hidden, max_epochs)[1])
 
 
 def mlp_architecture_search(spark: SparkSession, data_dir: str, max_epochs: int = 300) -> DataFrame:
-    """The five candidate layouts ranked by their best validation loss (not
-    the training loss); ``best`` marks the chosen layout."""
+    """The five candidate layouts with their best R squared on the rows held
+    back from training; ``best`` marks the chosen layout."""
     from kerbside.models.mlp import fit_mlp
 
     scaled, fit = _features(spark, data_dir)
@@ -325,10 +332,9 @@ def mlp_architecture_search(spark: SparkSession, data_dir: str, max_epochs: int
     rows = []
     for layout in LAYOUTS:
         model = fit_mlp(train, NUMERIC_FEATURES, fit["vocab"], LABEL, hidden=layout, max_epochs=max_epochs)
-        vals = [c[2] for c in model.loss_curve if c[2] is not None]
-        rows.append(("-".join(map(str, layout)), float(min(vals)) if vals else None, len(model.loss_curve)))
-    best = min(rows, key=lambda r: (np.inf if r[1] is None else r[1], r[0]))[0]
-    return spark.createDataFrame([r + (r[0] == best,) for r in rows], "layout string, validation_loss double, epochs int, best boolean")
+        rows.append(("-".join(map(str, layout)), max((c[2] for c in model.loss_curve), default=None), len(model.loss_curve)))
+    best = min(rows, key=lambda r: (np.inf if r[1] is None else -r[1], r[0]))[0]
+    return spark.createDataFrame([r + (r[0] == best,) for r in rows], "layout string, validation_r2 double, epochs int, best boolean")
 
 
 def price_knn_report(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:

@@ -1,5 +1,7 @@
 """Builders of small listing tables for tests."""
 
+import numpy as np
+
 from kerbside.config import BUSINESS_COLUMNS
 from kerbside.sources.tables import LISTINGS_SCHEMA
 
@@ -29,3 +31,20 @@ def listings(spark, rows):
         full = {**DEFAULTS, **r}
         out.append(tuple([full.get("row_id", i)] + [full[c] for c in BUSINESS_COLUMNS] + [None]))
     return spark.createDataFrame(out, LISTINGS_SCHEMA)
+
+
+def design_matrix(pdf, numeric, vocab):
+    """Dense numeric + one-hot matrix of a pandas batch (unseen categories
+    give all zeros)."""
+    d = len(numeric) + sum(len(v) for v in vocab.values())
+    x = np.zeros((len(pdf), d))
+    for i, c in enumerate(numeric):
+        x[:, i] = pdf[c].to_numpy(dtype=float, na_value=0.0)
+    pos = len(numeric)
+    for c, values in vocab.items():
+        index = {v: j for j, v in enumerate(values)}
+        codes = pdf[c].map(index).to_numpy(dtype=float, na_value=np.nan)
+        ok = ~np.isnan(codes)
+        x[np.nonzero(ok)[0], pos + codes[ok].astype(int)] = 1.0
+        pos += len(values)
+    return x

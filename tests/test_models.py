@@ -7,12 +7,13 @@ import tempfile
 
 import numpy as np
 import pytest
+from helpers import design_matrix
 from pyspark.sql import functions as F
 
 from kerbside.config import CATEGORICAL_FEATURES, LABEL, NEIGHBOUR_FEATURES, NUMERIC_FEATURES
 from kerbside.models.elimination import eliminate
 from kerbside.models.linear import fit_least_squares
-from kerbside.models.mlp import design_matrix
+from kerbside.models.mlp import fit_mlp
 from kerbside.operators import encode as E
 from kerbside.operators import neighbours as N
 from kerbside.plans import feature_jobs, model_jobs, neighbour_jobs, validation
@@ -260,3 +261,45 @@ def test_models_beat_the_group_mean_baseline(spark, small_dir):
     base = mae(group_mean_price(spark, small_dir))
     assert mae(model_jobs.linear_price(spark, small_dir)) < base
     assert mae(model_jobs.mlp_price(spark, small_dir, max_epochs=60)) < base
+
+
+def _network_rows(spark, n=900):
+    rng = np.random.default_rng(3)
+    x, kind = rng.normal(size=n), rng.integers(0, 6, n)
+    y = 1000 + 300 * np.abs(x) + 200 * kind + rng.normal(size=n)
+    return spark.createDataFrame([(i, float(a), f"k{k}", float(b)) for i, (a, k, b) in enumerate(zip(x, kind, y))], "row_id long, x double, kind string, y double")
+
+
+def test_network_learns_the_same_however_rows_are_dealt(spark, monkeypatch):
+    from kerbside.models import mlp
+
+    monkeypatch.setattr(mlp, "BLOCK_ROWS", 250)
+    rows, vocab = _network_rows(spark), {"kind": [f"k{k}" for k in range(6)]}
+    first, second = (fit_mlp(r, ["x"], vocab, "y", hidden=(20,), rate=0.01, max_epochs=40) for r in (rows, rows.repartition(7)))
+    np.testing.assert_allclose(first.loss_curve, second.loss_curve, rtol=1e-6)
+    losses, scores = [c[1] for c in first.loss_curve], [c[2] for c in first.loss_curve]
+    assert [c[0] for c in first.loss_curve] == list(range(1, len(losses) + 1))
+    assert losses[-1] < losses[0] / 10 and max(scores) > 0.95
+    # An unknown category adds nothing; ids and other columns pass through.
+    odd = spark.createDataFrame([(2**62 + 1, 1.0, "new", None), (None, None, None, 7)], "row_id long, x double, kind string, other int")
+    found = first.transform(odd)
+    assert found.columns == [*odd.columns, "prediction"] and {r["row_id"] for r in found.collect()} == {2**62 + 1, None}
+
+
+def test_gradients_match_differences():
+    from kerbside.models import mlp
+
+    rng = np.random.default_rng(4)
+    weights = [w + rng.normal(size=w.shape) * 0.1 for w in mlp.first_weights(5, 2, (4, 3), 1)]
+    numbers, codes, y = rng.normal(size=(8, 2)), rng.integers(0, 5, (8, 2)), rng.normal(size=8)
+    _, used, found = mlp.gradients(weights, numbers, codes, y, 0.0)
+    for j, g in enumerate(found):
+        full = np.zeros_like(weights[j])
+        full[used if j == 0 else slice(None)] = g
+        for at in np.ndindex(full.shape):
+            both = []
+            for step in (1e-6, -1e-6):
+                weights[j][at] += step
+                both.append(mlp.gradients(weights, numbers, codes, y, 0.0)[0])
+                weights[j][at] -= step
+            assert abs((both[0] - both[1]) / 2e-6 - full[at]) < 1e-6
