@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.ranking import exact_percentiles
 from kerbside.session import checkpoint
 
 # Lookup levels: the full technical context, the context without the year,
@@ -177,12 +178,21 @@ def hierarchical_mean_fill(
 def simple_impute_values(
     train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 ) -> dict[str, object]:
-    """Training medians of numeric columns and modes of text columns (ties
-    to the smallest value), from one aggregate."""
-    aggs = [F.median(F.col(c).cast("double")).alias(c) for c in numeric]
-    aggs += [F.mode(F.col(c), True).alias(c) for c in categorical]
-    row = train.agg(*aggs).first()
-    return {c: row[c] for c in list(numeric) + list(categorical)}
+    """Training medians of numeric columns and modes of text columns (ties to
+    the smallest value). Equal values are counted first, and the counts of a
+    column are spread over tasks."""
+    found: dict[str, object] = dict.fromkeys([*numeric, *categorical])
+    if numeric:
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric))
+        size = F.floor(F.signum("value") * F.log2(1 + F.abs("value")) * 8)
+        medians = exact_percentiles(train.select(F.inline(pairs)), "column_name", "value", {"median": 0.5}, size)
+        found |= {r["column_name"]: r["median"] for r in medians.collect()}
+    if categorical:
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in categorical))
+        counts = train.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        modes = counts.groupBy("column_name").agg(F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode"))
+        found |= {r["column_name"]: r["mode"] for r in modes.collect()}
+    return found
 
 
 def simple_impute(df: DataFrame, values: dict[str, object], numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
