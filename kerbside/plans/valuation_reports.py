@@ -167,3 +167,70 @@ BEST_RUN_BY_SEGMENT_SQL = (
 SELECT segment, arg_min(run_name, (mae, run_name)) AS best_run, min(mae) AS best_mae, arg_min(n, (mae, run_name)) AS best_n, count(*)::BIGINT AS runs_compared
 FROM per GROUP BY segment"""
 )
+
+
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(run_name, row_id, y, p): what each run said last about a listing."""
+    last = F.max_by("p", F.struct("valued_at", "valuation_id")).alias("p")
+    return _scored(spark, data_dir).groupBy("run_name", "row_id").agg(F.max("y").alias("y"), last)
+
+
+LATEST_SQL = (
+    SCORED_SQL
+    + """, said AS (SELECT s.*, v.valued_at FROM scored s JOIN v ON s.valuation_id = v.valuation_id),
+latest AS (SELECT DISTINCT ON (run_name, row_id) * FROM said ORDER BY run_name, row_id, valued_at DESC, valuation_id DESC)
+"""
+)
+
+
+def offer_value_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking price of each listing against the median of what the stored runs
+    estimate, and whether it lies below or above all of them."""
+    y = F.col("asking_price")
+    offers = _latest(spark, data_dir).groupBy("row_id").agg(
+        F.max("y").alias("asking_price"),
+        F.count(F.lit(1)).alias("n_runs"),
+        F.median("p").alias("estimate"),
+        F.min("p").alias("lowest"),
+        F.max("p").alias("highest"),
+    )
+    verdict = F.when(y < F.col("lowest"), "below").when(y > F.col("highest"), "above").otherwise("within")
+    return offers.withColumns({"gap_pct": F.try_divide(100 * (F.col("estimate") - y), y), "verdict": verdict})
+
+
+OFFER_VALUE_GAP_SQL = (
+    LATEST_SQL
+    + """SELECT row_id, y AS asking_price, count(*)::BIGINT AS n_runs, median(p) AS estimate, min(p) AS lowest, max(p) AS highest,
+  CASE WHEN y <> 0 THEN 100 * (median(p) - y) / y END AS gap_pct,
+  CASE WHEN y < min(p) THEN 'below' WHEN y > max(p) THEN 'above' ELSE 'within' END AS verdict
+FROM latest GROUP BY row_id, y"""
+)
+
+
+def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs on the listings that both valued: their errors, and how
+    often each was closer."""
+    errors = _latest(spark, data_dir).select("row_id", "run_name", F.abs(F.col("y") - F.col("p")).alias("error"))
+    # A listing has one row for each run, so the pairs are as few as the runs.
+    runs = errors.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("run_name", "error"))).alias("runs"))
+    pairs = F.flatten(F.transform("runs", lambda a, i: F.transform(F.slice("runs", i + 2, F.size("runs")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    both = runs.select(F.explode(pairs).alias("x")).select("x.a", "x.b")
+    a, b = F.col("a.error"), F.col("b.error")
+    return both.groupBy(F.col("a.run_name").alias("run_a"), F.col("b.run_name").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(a).alias("mae_a"),
+        F.avg(b).alias("mae_b"),
+        (100 * F.avg((a < b).cast("int"))).alias("a_closer_pct"),
+        (100 * F.avg((b < a).cast("int"))).alias("b_closer_pct"),
+        (F.stddev_samp(a - b) / F.sqrt(F.count(F.lit(1)))).alias("gap_se"),
+    )
+
+
+PAIRED_RUN_COMPARISON_SQL = (
+    LATEST_SQL
+    + """, e AS (SELECT row_id, run_name, abs(y - p) AS error FROM latest)
+SELECT a.run_name AS run_a, b.run_name AS run_b, count(*)::BIGINT AS n, avg(a.error) AS mae_a, avg(b.error) AS mae_b,
+  100 * avg((a.error < b.error)::INTEGER) AS a_closer_pct, 100 * avg((b.error < a.error)::INTEGER) AS b_closer_pct,
+  stddev_samp(a.error - b.error) / sqrt(count(*)) AS gap_se
+FROM e a JOIN e b ON a.row_id = b.row_id AND a.run_name < b.run_name GROUP BY ALL"""
+)
