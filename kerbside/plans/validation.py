@@ -45,12 +45,12 @@ def out_of_fold_group_means(df: DataFrame, key: str = "model", label: str = LABE
 
 def _priced_train(spark: SparkSession, data_dir: str) -> DataFrame:
     split = train_test_listings(spark, data_dir)
-    return split.filter((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    return split.filter((F.col("split") == "train") & F.col(LABEL).isNotNull()).select("row_id", "model", LABEL)
 
 
 def cross_validate_group_mean(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Per-fold errors of the model-mean baseline and their means."""
-    rows = assign_folds(_priced_train(spark, data_dir), k)
+    rows = checkpoint(assign_folds(_priced_train(spark, data_dir), k))
     pred = out_of_fold_group_means(rows).persist()
     per_fold = pred.groupBy("fold").agg(*regression_aggs(LABEL, "prediction", ("n", "mae", "mse", "rmse", "r2")))
     per_fold = per_fold.withColumn("mae_std", F.lit(None).cast("double")).persist()
