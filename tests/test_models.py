@@ -303,3 +303,18 @@ def test_gradients_match_differences():
                 both.append(mlp.gradients(weights, numbers, codes, y, 0.0)[0])
                 weights[j][at] -= step
             assert abs((both[0] - both[1]) / 2e-6 - full[at]) < 1e-6
+
+
+def test_lasso_solves_each_problem_of_a_batch():
+    """One problem with nearly equal columns takes long; the others are done before."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(20_000, 10, 4))
+    x[0, :, 1] = x[0, :, 0] + 0.1 * rng.normal(size=10)
+    x[1, :, 2] = 0.0
+    y = x.sum(axis=2) + rng.normal(size=(20_000, 10))
+    g, b = np.einsum("mkd,mke->mde", x, x) / 10, np.einsum("mkd,mk->md", x, y) / 10
+    w = N._lasso(g, b, 0.1, 10_000, 1e-10)
+    left = b - np.einsum("mde,me->md", g, w)
+    # Optimal: columns in use keep exactly the penalty, all others at most that.
+    assert np.abs(left).max() < 0.1 + 1e-5
+    assert np.abs(left - 0.1 * np.sign(w))[w != 0].max() < 1e-5
