@@ -318,3 +318,16 @@ def test_lasso_solves_each_problem_of_a_batch():
     # Optimal: columns in use keep exactly the penalty, all others at most that.
     assert np.abs(left).max() < 0.1 + 1e-5
     assert np.abs(left - 0.1 * np.sign(w))[w != 0].max() < 1e-5
+def test_search_returns_no_row_beyond_the_limit(spark):
+    train = spark.createDataFrame([(i, [float(i)], 1.0, 0) for i in range(10)], "t_id long, t_x array<double>, t_y double, cell int")
+    queries = spark.createDataFrame([(1, [0.0], 2.0, 0), (2, [9.0], float("inf"), 0)], "q_id long, q_x array<double>, limit double, cell int")
+    rows = N._search_cells(queries, train, 4, 0, "euclidean", 100, vectors=False).collect()
+    assert sorted((r["query_row_id"], r["neighbour_row_id"]) for r in rows) == [(1, 0), (1, 1), (1, 2), (2, 6), (2, 7), (2, 8), (2, 9)]
+    assert all(r["neighbour_x"] is None for r in rows)
+
+
+def test_grid_scores_with_fewer_neighbours_than_k(spark):
+    rows = [(0, 1, 10.0, 1, 1.0, 8.0), (0, 1, 10.0, 2, 3.0, 16.0)]
+    nb = spark.createDataFrame(rows, "fold int, query_row_id long, actual double, rank int, distance double, neighbour_label double")
+    found = {(r["k"], r["weights"]): r["mean_mse"] for r in neighbour_jobs._grid_scores(nb, range(1, 5)).collect()}
+    assert found == {(k, w): 4.0 if k == 1 or w == "uniform" else 0.0 for k in range(1, 5) for w in ("uniform", "distance")}
