@@ -286,6 +286,16 @@ def test_network_learns_the_same_however_rows_are_dealt(spark, monkeypatch):
     assert found.columns == [*odd.columns, "prediction"] and {r["row_id"] for r in found.collect()} == {2**62 + 1, None}
 
 
+def test_network_leaves_no_weights_of_past_epochs_behind(spark):
+    """Weights of some megabytes reach the tasks as files that the driver keeps."""
+    rows = spark.range(2000).selectExpr("id AS row_id", "id % 7 / 7.0D AS x", "concat('m', id % 1000) AS model", "double(id % 7) AS y")
+    folder = spark.sparkContext._temp_dir
+    before = set(os.listdir(folder))
+    fit_mlp(rows, ["x"], {"model": [f"m{i}" for i in range(1000)]}, "y", max_epochs=5)
+    left = [os.path.join(folder, f) for f in set(os.listdir(folder)) - before]
+    assert sum(os.path.getsize(f) for f in left if os.path.isfile(f)) < 1_000_000
+
+
 def test_gradients_match_differences():
     from kerbside.models import mlp
 
