@@ -25,7 +25,7 @@ def baseline_predictions(split: DataFrame, key: str = "model") -> DataFrame:
 
 def baseline_fuel_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model-mean baseline per fuel type on the test split."""
-    split = train_test_listings(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir, ["fuel_type", "price_in_euro"]).persist()
     scored = baseline_predictions(split)
     return scored.groupBy("fuel_type").agg(*regression_aggs("price_in_euro", "prediction", ("n", "mae", "rmse", "r2", "mape")))
 
@@ -58,7 +58,7 @@ BASELINE_FUEL_ERROR_REPORT_SQL = with_clean(
 def baseline_segment_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the model-mean baseline per vehicle segment ('unknown' when
     the lookup has no single segment for the listing's brand and model)."""
-    split = train_test_listings(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir, ["brand", "price_in_euro"]).persist()
     scored = baseline_predictions(split)
     seg = segment_of_listing(scored, read_segments(spark, data_dir))
     return seg.groupBy("segment").agg(*regression_aggs("price_in_euro", "prediction", ("n", "mae", "rmse", "r2", "mape")))
@@ -84,7 +84,7 @@ GROUP BY coalesce(g.segment, 'unknown')""",
 def group_mean_price(spark: SparkSession, data_dir: str, level: str = "model") -> DataFrame:
     """Baseline predictions for every test row: the train mean price of its
     model (or brand), else the overall train mean."""
-    split = train_test_listings(spark, data_dir).persist()
+    split = train_test_listings(spark, data_dir, [level, "price_in_euro"]).persist()
     model = fit_group_mean(split.filter(F.col("split") == "train"), level)
     publish(model.table(), "group_mean_prices")
     test = split.filter(F.col("split") == "test")

@@ -96,3 +96,10 @@ def test_assembled_features_name_every_slot(spark, small_dir):
     known = sum(rows[c].isin(fit["vocab"][c]).sum() for c in feature_jobs.CATEGORICAL_FEATURES)
     assert len(ones) == known
     assert all(rows.at[r, c] == v for r, c, v in ((r, c, f.removeprefix(f"cat__{c}_")) for r, f in zip(ones["row_id"], ones["feature"]) for c in feature_jobs.CATEGORICAL_FEATURES if f.startswith(f"cat__{c}_")))
+
+
+def test_jobs_get_the_same_rows_with_fewer_columns(spark, small_dir):
+    whole = cleaning.train_test_listings(spark, small_dir)
+    narrow = cleaning.train_test_listings(spark, small_dir, ["price_in_euro"])
+    assert narrow.columns == ["row_id", "model", "price_in_euro", "split"]
+    assert sorted(narrow.collect(), key=repr) == sorted(whole.select(narrow.columns).collect(), key=repr)
