@@ -315,6 +315,17 @@ def test_gradients_match_differences():
             assert abs((both[0] - both[1]) / 2e-6 - full[at]) < 1e-6
 
 
+@pytest.mark.parametrize("vectors", [True, False])
+def test_cells_without_a_query_or_a_near_row_add_nothing(spark, vectors):
+    train = spark.createDataFrame([(i, [float(i), 0.0], 1.0, 0) for i in range(3)], "t_id long, t_x array<double>, t_y double, cell int")
+    far = (7, [9.0, 9.0], 1e-3, 0)
+    for queries in ([far], [far, (8, [1.0, 0.0], 1.0, 0)], [(9, [0.0, 0.0], 1.0, 5)]):
+        rows = spark.createDataFrame(queries, "q_id long, q_x array<double>, limit double, cell int")
+        # Blocks of one query: some have none, as queries are dealt over them by a hash.
+        found = N._search_cells(rows, train, 2, 0, "euclidean", 1, vectors).collect()
+        assert {r["query_row_id"] for r in found} == {r[0] for r in queries} & {8}
+
+
 def test_lasso_solves_each_problem_of_a_batch():
     """One problem with nearly equal columns takes long; the others are done before."""
     rng = np.random.default_rng(3)
