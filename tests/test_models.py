@@ -326,6 +326,18 @@ def test_cells_without_a_query_or_a_near_row_add_nothing(spark, vectors):
         assert {r["query_row_id"] for r in found} == {r[0] for r in queries} & {8}
 
 
+def test_neighbour_jobs_clean_the_listings_once(spark, small_dir, monkeypatch):
+    plans, standardise = [], N.standardise
+
+    def noted(train, features):
+        plans.append(train._jdf.queryExecution().executedPlan().toString())
+        return standardise(train, features)
+
+    monkeypatch.setattr(N, "standardise", noted)
+    neighbour_jobs.prepared_sides(spark, small_dir, priced_train=True)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+
+
 def test_lasso_solves_each_problem_of_a_batch():
     """One problem with nearly equal columns takes long; the others are done before."""
     rng = np.random.default_rng(3)
