@@ -320,3 +320,12 @@ def test_any_number_of_keywords(spark, monkeypatch):
     for size in (100_000, 9_000):
         monkeypatch.setattr(T, "KEYWORDS_PER_PASS", size)
         assert {(r["row_id"], r["category"]): r["present"] for r in T.keyword_flags(rows, keywords).collect()} == want
+
+
+def test_one_hot_rows_store_in_little_space(spark, tmp_path):
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), F.format_string("kind%04d", F.pmod("id", F.lit(1501))).alias("c"))
+    table = E.one_hot_long(rows.repartition(1), ["c"], E.vocabulary(rows, ["c"]))
+    table.write.parquet(str(tmp_path / "table"))
+    assert spark.read.parquet(str(tmp_path / "table")).where("indicator = 1").count() == 3000
+    size = sum(f.stat().st_size for f in (tmp_path / "table").glob("*.parquet"))
+    assert size < 0.3 * 3000 * 1501
