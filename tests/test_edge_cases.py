@@ -329,3 +329,11 @@ def test_one_hot_rows_store_in_little_space(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).where("indicator = 1").count() == 3000
     size = sum(f.stat().st_size for f in (tmp_path / "table").glob("*.parquet"))
     assert size < 0.3 * 3000 * 1501
+
+
+def test_assembled_features_store_in_little_space(spark, mid_dir, tmp_path):
+    from kerbside.plans.feature_jobs import assemble_features
+
+    assemble_features(spark, mid_dir).write.parquet(str(tmp_path / "table"))
+    size = sum(f.stat().st_size for f in (tmp_path / "table").glob("*.parquet"))
+    assert size < 0.4 * spark.read.parquet(str(tmp_path / "table")).count()
