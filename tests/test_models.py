@@ -364,3 +364,63 @@ def test_grid_scores_with_fewer_neighbours_than_k(spark):
     nb = spark.createDataFrame(rows, "fold int, query_row_id long, actual double, rank int, distance double, neighbour_label double")
     found = {(r["k"], r["weights"]): r["mean_mse"] for r in neighbour_jobs._grid_scores(nb, range(1, 5)).collect()}
     assert found == {(k, w): 4.0 if k == 1 or w == "uniform" else 0.0 for k in range(1, 5) for w in ("uniform", "distance")}
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_a_cell_is_not_compared_row_by_row(monkeypatch, metric):
+    """Many distances tie, as the entries are rounded."""
+    rng = np.random.default_rng(11)
+    rows, queries = (np.round(rng.normal(size=(n, 3)), 1) for n in (8000, 500))
+    compared, distances = [], N._distances
+
+    def counted(q_x, t_x, *args):
+        compared.append(len(q_x) * len(t_x))
+        return distances(q_x, t_x, *args)
+
+    monkeypatch.setattr(N, "_distances", counted)
+    query, row, distance = N._nearest(queries, rows, np.full(500, np.inf), 6, 0, metric)
+    assert sum(compared) < len(queries) * len(rows) / 3
+    everything = distances(queries, rows, 0, metric)
+    for i, d in enumerate(everything):
+        nearest = np.lexsort((np.arange(len(rows)), d))[:6]
+        assert sorted(row[query == i]) == sorted(nearest)
+        assert sorted(distance[query == i]) == sorted(d[nearest])
+
+
+def test_distant_cells_are_left_out_together(monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = rng.normal(size=(20_000, 3))
+    tree = N.CellTree(rows, 512)
+    cell = tree.cells_of(rows)
+    boxes = np.array([[rows[cell == c].min(axis=0), rows[cell == c].max(axis=0)] for c in range(tree.n_cells)])
+    x, limit = rows[:40], np.full(40, 0.3)
+    expected = np.nonzero(N._box_distance(x, boxes[:, 0], boxes[:, 1], 0, "euclidean") <= 0.3)
+    looked_at, distance = [], N._box_distance
+
+    def counted(x, low, high, *args):
+        looked_at.append(len(x) * len(low))
+        return distance(x, low, high, *args)
+
+    monkeypatch.setattr(N, "_box_distance", counted)
+    found = tree.cells_within(x, limit, boxes, "euclidean")
+    assert sorted(zip(*found)) == sorted(zip(*expected))
+    assert sum(looked_at) < len(x) * tree.n_cells / 3
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_gathered_neighbours_give_the_same_regressions(spark, metric):
+    rng = np.random.default_rng(13)
+
+    def table(first_id, x):
+        return spark.createDataFrame([(first_id + i, v.tolist(), float(v.sum() ** 2)) for i, v in enumerate(x)], "row_id long, x array<double>, y double")
+
+    train, queries = table(0, np.round(rng.normal(size=(2000, 3)) * 4) / 4), table(5000, 1.3 * rng.normal(size=(200, 3)))
+    how = dict(label_col="y", metric=metric, cell_rows=200, query_block=30)
+    listed = N.knn_join(queries, train, 12, **how)
+    gathered = N.knn_join(queries, train, 12, gathered=True, **how)
+    assert gathered.count() == 200
+    found = {(r["k"], r["query_row_id"]): r["prediction"] for r in N.local_regression(gathered, queries, "ridge", ks=(5, 12)).collect()}
+    for k in (5, 12):
+        for r in N.local_regression(listed.where(F.col("rank") <= k), queries, "ridge").collect():
+            assert math.isclose(found.pop((k, r["query_row_id"])), r["prediction"], rel_tol=1e-9, abs_tol=1e-9)
+    assert not found
