@@ -424,3 +424,10 @@ def test_gathered_neighbours_give_the_same_regressions(spark, metric):
         for r in N.local_regression(listed.where(F.col("rank") <= k), queries, "ridge").collect():
             assert math.isclose(found.pop((k, r["query_row_id"])), r["prediction"], rel_tol=1e-9, abs_tol=1e-9)
     assert not found
+
+
+def test_cells_do_not_depend_on_the_order_of_rows():
+    x = np.random.default_rng(14).normal(size=(5000, 4))
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    orders = [np.random.default_rng(i).permutation(len(x)) for i in range(10)]
+    assert len({N.CellTree(x[order], 2).cuts[0][:2] for order in orders}) == 1
